@@ -67,6 +67,7 @@ def prefix_max(
     values: dict[str, Column],
     inclusive: bool,
     bucket_col: str = BUCKET,
+    how: str = "max",
 ) -> DataFrame:
     """For each row, the max of each ``values`` expression over the rows
     before it (``inclusive``: up to and including it) within its partition,
@@ -74,21 +75,23 @@ def prefix_max(
 
     With ``struct(order..., payload)`` as the value this yields the last
     qualifying row's payload (a last-assignment or lag scan); with a plain
-    column it is a running maximum. Output columns are named as the keys
+    column it is a running maximum. ``how="sum"`` gives running sums
+    instead (0 before the first row). Output columns are named as the keys
     of ``values``.
     """
+    agg = F.max if how == "max" else F.sum
     keys = list(partition_cols) + [bucket_col]
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     tagged = df.withColumns({f"_v_{n}": v for n, v in values.items()})
-    in_bucket = tagged.withColumns({f"_in_{n}": F.max(f"_v_{n}").over(w) for n in values})
-    summary = tagged.groupBy(*keys).agg(*[F.max(f"_v_{n}").alias(f"_s_{n}") for n in values])
+    in_bucket = tagged.withColumns({f"_in_{n}": agg(f"_v_{n}").over(w) for n in values})
+    summary = tagged.groupBy(*keys).agg(*[agg(f"_v_{n}").alias(f"_s_{n}") for n in values])
     wc = (
         Window.partitionBy(*partition_cols) if partition_cols else Window.partitionBy(F.lit(0))
     ).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
-        *[F.max(f"_s_{n}").over(wc).alias(f"_c_{n}") for n in values],
+        *[agg(f"_s_{n}").over(wc).alias(f"_c_{n}") for n in values],
     )
     if not partition_cols:
         # One row per bucket, at most max_buckets rows: safe to broadcast.
@@ -97,9 +100,14 @@ def prefix_max(
         lambda a, b: a & b, [in_bucket[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys]
     )
     joined = in_bucket.join(carry, cond, "left")
-    out = joined.withColumns(
-        {n: F.greatest(F.col(f"_in_{n}"), F.col(f"_c_{n}")) for n in values}
-    )
+    if how == "max":
+        combined = {n: F.greatest(F.col(f"_in_{n}"), F.col(f"_c_{n}")) for n in values}
+    else:
+        combined = {
+            n: F.coalesce(F.col(f"_in_{n}"), F.lit(0)) + F.coalesce(F.col(f"_c_{n}"), F.lit(0))
+            for n in values
+        }
+    out = joined.withColumns(combined)
     drop = [f"_v_{n}" for n in values] + [f"_in_{n}" for n in values]
     drop += [f"_c_{n}" for n in values] + [f"_k_{k}" for k in keys]
     return out.drop(*drop)
