@@ -19,6 +19,7 @@ from vocalytics.operators.constraints import cut_to_limits, over_limit
 from vocalytics.schema import AUDIT_TABLES, LOAD_ORDER, SPECS, TableSpec
 from vocalytics.sources.tables import (
     TableStore,
+    cut_lineage,
     empty_table,
     new_folder,
     read_raw,
@@ -80,7 +81,7 @@ def judge(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> Dat
 def load(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], out: str) -> tuple[DataFrame, DataFrame]:
     """Loads ``raw`` into ``<out>/<table>.parquet``; rejected rows go to
     ``<out>/quarantine/<table>.parquet``. Returns both, read back."""
-    judged = judge(raw, spec, parents).checkpoint()
+    judged = cut_lineage(judge(raw, spec, parents))
     cols = spec.column_names
     loaded = write_table(
         judged.where(F.size("rules") == 0).select(*[F.col(c).cast(t) for c, t in spec.columns]),

@@ -9,6 +9,7 @@ switch to it afterwards (``TableStore``).
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,15 @@ def workspace(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
+            )
+        # A single-machine session has no shared storage to name; a fresh
+        # local folder stands in for it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vocalytics-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -130,3 +137,9 @@ class TableStore:
 
 def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the session's shared checkpoint folder."""
+    workspace(df.sparkSession)
+    return df.checkpoint()
