@@ -4,7 +4,7 @@ A window partitioned only by an entity key sends all rows of a hot key to
 one task, and a window with no partition sends the whole table there. The
 operators here split the order axis into range buckets instead:
 
-1. each row gets a bucket from a linear range over its order value, so a
+1. each row gets a bucket from quantile ranges of its order value, so a
    bucket holds a bounded slice of any key's history;
 2. the scan runs inside each (key, bucket) with an ordinary window;
 3. one summary row per (key, bucket) carries the bucket's aggregate, and a
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,24 +36,30 @@ def range_buckets(
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     name: str = BUCKET,
 ) -> tuple[DataFrame, int]:
-    """Adds ``name``: a bucket number that grows with the integral ``value``.
+    """Adds ``name``: a bucket number that never decreases as ``value`` grows.
 
-    One aggregate job reads the row count and value range; the number of
-    buckets is ``ceil(rows / rows_per_bucket)``, capped at ``max_buckets``.
-    Rows with a null value get a null bucket.
+    Boundaries are approximate quantiles of ``value``, so buckets hold
+    similar row counts however sparse or clustered the values are. One
+    aggregate job reads the row count and a grid of ``max_buckets``
+    quantiles; ``ceil(rows / rows_per_bucket)`` buckets are kept. Rows
+    with a null value get a null bucket.
     """
+    v = value.cast("double")
+    grid = [i / max_buckets for i in range(1, max_buckets)]
     stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(value).alias("lo"),
-        F.max(value).alias("hi"),
+        F.count(v).alias("n"),
+        F.percentile_approx(v, grid, 4 * max_buckets).alias("q"),
     ).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or lo is None:
-        return df.withColumn(name, F.lit(0).cast("long")), 1
-    k = min(max_buckets, max(1, -(-n // rows_per_bucket)))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // k))
-    bucket = F.floor((value.cast("long") - F.lit(int(lo))) / F.lit(width)).cast("long")
-    return df.withColumn(name, bucket), k
+    n = stats["n"]
+    k = min(max_buckets, max(1, -(-n // rows_per_bucket))) if n else 1
+    if k == 1 or not stats["q"]:
+        return df.withColumn(name, F.when(v.isNotNull(), F.lit(0).cast("long"))), 1
+    step = max_buckets / k
+    picks = sorted({stats["q"][int(round(i * step)) - 1] for i in range(1, k)})
+    splits = [float("-inf")] + picks + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_bucket_value", outputCol=name, handleInvalid="keep")
+    out = bucketizer.transform(df.withColumn("_bucket_value", v)).drop("_bucket_value")
+    return out.withColumn(name, F.when(v.isNotNull(), F.col(name).cast("long"))), len(splits) - 1
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

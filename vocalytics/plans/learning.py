@@ -91,6 +91,7 @@ def skill_recommendations(
     k: int = 10,
     rank: int = 16,
     seed: int = 7,
+    typical_enabled: int = 50,
 ) -> DataFrame:
     """Top ``k`` skills per user among those the user has not enabled.
 
@@ -120,11 +121,21 @@ def skill_recommendations(
         regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(ratings)
-    # Asking for k plus the most skills any user enabled guarantees k
-    # candidates that are not enabled, for every user.
-    most_enabled = enabled.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    # A user needs k plus the number of skills they enabled as candidates
+    # to keep k after removing enabled ones. Most users are asked for
+    # k + typical_enabled; the few above that are asked, as a subset,
+    # for k plus the most any of them enabled. Every user gets enough.
+    per_user = enabled.groupBy("user_id").agg(F.count(F.lit(1)).alias("e")).join(users_ix, "user_id")
     n_skills = skills_ix.count()
-    recs = model.recommendForAllUsers(min(n_skills, k + int(most_enabled)))
+    heavy = per_user.where(F.col("e") > typical_enabled)
+    most = heavy.agg(F.max("e")).first()[0]
+    recs = model.recommendForAllUsers(min(n_skills, k + typical_enabled)).join(
+        heavy.select("u"), "u", "left_anti"
+    )
+    if most is not None:
+        recs = recs.unionByName(
+            model.recommendForUserSubset(heavy.select(F.col("u")), min(n_skills, k + int(most)))
+        )
     flat = recs.select("u", F.posexplode("recommendations").alias("pos", "r")).select(
         "u", "pos", F.col("r.s").alias("s"), F.col("r.rating").alias("score")
     )
