@@ -120,6 +120,26 @@ def distinct_user_commands(
     u = users.select("user_id", F.col("name").alias("user_name")).distinct()
     d = devices.select("user_id", "device_name").distinct()
     c = commands.select("user_id", "command_text").distinct()
+    # Within one user the (device name, command text) pairs are already
+    # distinct triples, so any user with at least n of them answers alone
+    # and the full fan-out is never built.
+    per_user = (
+        d.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+        .join(c.groupBy("user_id").agg(F.count(F.lit(1)).alias("_c")), "user_id")
+        .join(u.groupBy("user_id").agg(F.count(F.lit(1)).alias("_u")), "user_id")
+        .where(F.col("_d") * F.col("_c") * F.col("_u") >= n)
+        .select("user_id")
+        .limit(1)
+        .collect()
+    )
+    if per_user:
+        one = per_user[0]["user_id"]
+        pick = F.col("user_id") == F.lit(one)
+        return (
+            u.where(pick).join(d.where(pick), "user_id").join(c.where(pick), "user_id")
+            .select("user_name", "device_name", "command_text")
+            .limit(n)
+        )
     return (
         u.join(d, "user_id")
         .join(c, "user_id")

@@ -10,6 +10,7 @@ folder with the declared column order and types.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,10 +79,20 @@ def judge(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> Dat
     return rows.select(*cols, rules.alias("rules"))
 
 
-def load(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], out: str) -> tuple[DataFrame, DataFrame]:
+def load(
+    raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], out: str, stats: dict | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Loads ``raw`` into ``<out>/<table>.parquet``; rejected rows go to
-    ``<out>/quarantine/<table>.parquet``. Returns both, read back."""
+    ``<out>/quarantine/<table>.parquet``. Returns both, read back; when
+    ``stats`` is given it receives the distinct, loaded and quarantined
+    row counts from one aggregate over the judged rows."""
     judged = cut_lineage(judge(raw, spec, parents))
+    if stats is not None:
+        r = judged.agg(
+            F.count(F.lit(1)).alias("distinct"),
+            F.count(F.when(F.size("rules") == 0, 1)).alias("loaded"),
+        ).first()
+        stats.update(distinct=r["distinct"], loaded=r["loaded"], quarantined=r["distinct"] - r["loaded"])
     cols = spec.column_names
     loaded = write_table(
         judged.where(F.size("rules") == 0).select(*[F.col(c).cast(t) for c, t in spec.columns]),
@@ -123,18 +134,16 @@ def reload_tables(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     report row per table.
     """
     store = TableStore(spark, store_root)
-    import uuid
-
     version = uuid.uuid4().hex
     out = f"{store.root}/{version}"
     loaded: dict[str, DataFrame] = {}
     report = []
     for s in LOAD_ORDER:
         raw = read_raw(spark, root, s)
-        loaded[s.name], quarantined = load(raw, s, loaded, out)
-        stats = raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        distinct = raw.distinct().count()
-        report.append((s.name, stats, loaded[s.name].count(), stats - distinct, quarantined.count()))
+        stats: dict = {}
+        loaded[s.name], _ = load(raw, s, loaded, out, stats)
+        read = raw.count()
+        report.append((s.name, read, stats["loaded"], read - stats["distinct"], stats["quarantined"]))
     for s in AUDIT_TABLES:
         empty_table(spark, s).write.parquet(table_path(out, s.name))
     store._write_pointer({"version": version, "carried": {}})
