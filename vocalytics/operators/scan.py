@@ -24,6 +24,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalytics.sources.tables import cut_lineage
+
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 DEFAULT_MAX_BUCKETS = 4096
@@ -129,6 +131,7 @@ def dense_number(
     step: int = 1,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Numbers all rows ``start, start + step, ...`` in ``order_cols`` order,
     with no gaps and no single-partition window.
@@ -137,8 +140,12 @@ def dense_number(
     ``order_cols`` (usually the first order column). Rows are numbered
     within range buckets of it, and each bucket adds the row count of the
     buckets before it, taken from a bucket-count table of at most
-    ``max_buckets`` rows that is broadcast.
+    ``max_buckets`` rows that is broadcast. The input is read three times
+    (boundaries, numbering, counts), so unless ``materialize`` is false it
+    is checkpointed first rather than recomputed.
     """
+    if materialize:
+        df = cut_lineage(df)
     b, _ = range_buckets(df, order_value, rows_per_bucket, max_buckets)
     w = Window.partitionBy(BUCKET).orderBy(*order_cols)
     numbered = b.withColumn("_rn", F.row_number().over(w))

@@ -353,7 +353,7 @@ def command_sequences(commands: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     speaker issuing a tenth of all commands is spread over many tasks.
     """
     c = distinct_commands(commands).where(F.col("command_ts").isNotNull() & F.col("command_text").isNotNull())
-    c = c.select("user_id", "command_id", "command_ts", normalize_text("command_text").alias("t"))
+    c = cut_lineage(c.select("user_id", "command_id", "command_ts", normalize_text("command_text").alias("t")))
     c, _ = range_buckets(c, F.unix_micros(F.col("command_ts").cast("timestamp")), rows_per_bucket)
     c = prefix_max(
         c,

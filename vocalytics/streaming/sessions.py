@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocalytics.operators.scan import DEFAULT_ROWS_PER_BUCKET, prefix_max, range_buckets
+from vocalytics.sources.tables import cut_lineage
 
 SESSION_COLUMNS = ["user_id", "session_start", "session_end", "commands"]
 
@@ -26,7 +27,7 @@ def merge_intervals(
     micros = int(gap / dt.timedelta(microseconds=1))
     start_us = F.unix_micros(F.col("start").cast("timestamp"))
     end_us = F.unix_micros(F.col("end").cast("timestamp"))
-    x = intervals.select("user_id", "start", "end", "n", start_us.alias("_s"), end_us.alias("_e"))
+    x = cut_lineage(intervals.select("user_id", "start", "end", "n", start_us.alias("_s"), end_us.alias("_e")))
     x, _ = range_buckets(x, F.col("_s"), rows_per_bucket)
     order = [F.col("_s"), F.col("_e")]
     x = prefix_max(x, ["user_id"], order, {"_prev_end": F.col("_e")}, inclusive=False)
