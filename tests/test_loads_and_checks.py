@@ -106,6 +106,7 @@ def test_validate_batch_lists_each_violation_once(spark, folder):
     assert v.count() == v.distinct().count()
     tables = {s.name: rows(folder, s.name) for s in LOAD_ORDER}
     want = set()
+    parent_keys = {s.name: {p[s.primary_key[0]] for p in tables[s.name]} for s in LOAD_ORDER}
     for s in LOAD_ORDER:
         k = s.primary_key
         counts = {}
@@ -124,8 +125,7 @@ def test_validate_batch_lists_each_violation_once(spark, folder):
                 if r[c] is not None and len(r[c].rstrip(" ")) > n:
                     want.add((s.name, "length", *key_of(r), c))
             for fk in s.foreign_keys:
-                parents = {p[SPECS[fk.parent].primary_key[0]] for p in tables[fk.parent]}
-                if r[fk.column] is not None and r[fk.column] not in parents:
+                if r[fk.column] is not None and r[fk.column] not in parent_keys[fk.parent]:
                     want.add((s.name, "foreign_key", *key_of(r), fk.column))
         for c in s.unique:
             vals = {}
