@@ -155,3 +155,31 @@ def test_length_report(spark, folder):
             over = sum(1 for r in data if r[c] is not None and len(r[c].rstrip(" ")) > n)
             trimmed = sum(1 for r in data if r[c] is not None and len(r[c]) > n and len(r[c].rstrip(" ")) <= n)
             assert (got[(t, c)]["over_rows"], got[(t, c)]["trimmed_rows"], got[(t, c)]["max_chars"]) == (over, trimmed, n)
+
+
+def test_append_checked_is_all_or_nothing(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Made-up accounts and devices for the test.
+    users = spark.createDataFrame(
+        [(121, "Ana", "ana@x", None, None, "Roswick"), (122, "Bo", "bo@x", None, None, "Glenhaven")],
+        SPECS["users"].struct,
+    )
+    devices = spark.createDataFrame([(345, "Den", "M1", 121, None, None)], SPECS["devices"].struct)
+    path = str(tmp_path / "devices.parquet")
+    devices.write.parquet(path)
+    tables = {"users": users, "devices": spark.read.parquet(path)}
+    good = spark.createDataFrame([(346, "Car", "M2", 122, None, None)], SPECS["devices"].struct)
+    assert checks.append_checked(tables, "devices", good, path).count() == 2
+    tables["devices"] = spark.read.parquet(path)
+    # One row is fine, the other names an owner that does not exist.
+    bad = spark.createDataFrame(
+        [(347, "Hall", "M3", 121, None, None), (348, "Porch", "M3", 130, None, None)], SPECS["devices"].struct
+    )
+    with pytest.raises(checks.InvalidBatch):
+        checks.append_checked(tables, "devices", bad, path)
+    assert spark.read.parquet(path).count() == 2
+    dup = spark.createDataFrame([(345, "Again", "M1", 121, None, None)], SPECS["devices"].struct)
+    with pytest.raises(checks.InvalidBatch):
+        checks.append_checked(tables, "devices", dup, path)
+    assert spark.read.parquet(path).where(F.col("device_id") == 345).count() == 1

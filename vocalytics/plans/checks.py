@@ -91,7 +91,8 @@ def batch_violations(tables: dict[str, DataFrame], specs=LOAD_ORDER) -> DataFram
             clash = C.check_unique(df, c).select(c)
             out.append(_violation(df.join(clash, c, "left_semi"), s, "unique", c))
         for fk in s.foreign_keys:
-            parent = tables[fk.parent].select(F.col(by_name[fk.parent].primary_key[0]).alias("_pk"))
+            parent_spec = by_name.get(fk.parent, SPECS[fk.parent])
+            parent = tables[fk.parent].select(F.col(parent_spec.primary_key[0]).alias("_pk"))
             orphans = df.where(F.col(fk.column).isNotNull()).join(
                 parent, F.col(fk.column) == F.col("_pk"), "left_anti"
             )
@@ -112,6 +113,33 @@ def require_valid(tables: dict[str, DataFrame], specs=LOAD_ORDER) -> None:
         raise InvalidBatch(f"batch breaks {v.count()} constraint(s)")
 
 
+def append_checked(tables: dict[str, DataFrame], table: str, batch: DataFrame, path: str) -> DataFrame:
+    """Appends ``batch`` to the stored ``table`` at ``path`` all or nothing.
+
+    The table with the batch added is checked against every declared rule
+    of the table (its parents are taken from ``tables``); any violation
+    that involves a key of the batch refuses the whole batch and nothing
+    is written. Returns the stored table after the append.
+    """
+    from vocalytics.operators.keys import append_rows, conform
+
+    spec = SPECS[table]
+    rows = conform(batch, spec)
+    combined = dict(tables)
+    combined[table] = tables[table].select(*spec.column_names).unionByName(rows)
+    key1, key2 = _keys(spec)
+    batch_keys = rows.select(key1, key2).distinct()
+    found = batch_violations(combined, (spec,))
+    hits = found.join(
+        batch_keys,
+        found["key1"].eqNullSafe(batch_keys["key1"]) & found["key2"].eqNullSafe(batch_keys["key2"]),
+        "left_semi",
+    )
+    if not hits.isEmpty():
+        raise InvalidBatch(f"batch for {table} breaks {hits.count()} constraint(s)")
+    return append_rows(rows, path, spec)
+
+
 def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {n: read_raw(spark, root, n) for n in names}
 
