@@ -195,3 +195,32 @@ def test_popular_commands_ranks_against_sql(spark, folder):
     got = analytics.popular_commands(read_raw(spark, folder, "voice_commands"), k=3)
     ranks = sorted(r["rank"] for r in got.collect())
     assert ranks[0] == 1 and max(ranks) <= 3
+
+
+def test_command_latency_by_model(spark, folder):
+    con = connect(folder)
+    want = {
+        r[0]: r[1:]
+        for r in con.execute(
+            """
+            WITH m AS (
+              SELECT DISTINCT d.device_model, c.command_id, c.response_time, c.success_status
+              FROM (SELECT DISTINCT device_id, command_id FROM device_commands) l
+              JOIN devices d ON l.device_id = d.device_id
+              JOIN (SELECT DISTINCT ON (command_id) * FROM voice_commands) c ON l.command_id = c.command_id
+            )
+            SELECT device_model, COUNT(*),
+                   AVG(CASE WHEN lower(trim(success_status, ' \t\n')) = 'failure' THEN 1.0 ELSE 0.0 END),
+                   LIST(response_time)
+            FROM m GROUP BY 1
+            """
+        ).fetchall()
+    }
+    got = {r["device_model"]: r for r in analytics.run_command_latency_by_model(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for model, (n, rate, times) in want.items():
+        assert got[model]["commands"] == n
+        assert abs(got[model]["failure_rate"] - float(rate)) < 1e-9
+        present = [t for t in times if t is not None]
+        if present:
+            assert got[model]["p50_response_time"] in present

@@ -367,6 +367,36 @@ def command_sequences(commands: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def command_latency_by_model(
+    device_commands: DataFrame, devices: DataFrame, commands: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Response time and failure share of the commands used on each device
+    model, through the device-command link, to judge hardware.
+
+    A command counts once per model however many devices of that model
+    it is linked to; quantiles are approximate (rank error about
+    1/accuracy) and are values present in the group.
+    """
+    links = device_commands.select("device_id", "command_id").distinct()
+    d = devices.select("device_id", "device_model").dropDuplicates(["device_id"])
+    c = distinct_commands(commands).select("command_id", "response_time", "success_status")
+    per_model = links.join(d, "device_id").join(c, "command_id").select(
+        "device_model", "command_id", "response_time", "success_status"
+    ).dropDuplicates(["device_model", "command_id"])
+    q = F.percentile_approx("response_time", [0.5, 0.9], accuracy)
+    return per_model.groupBy("device_model").agg(
+        F.count(F.lit(1)).alias("commands"),
+        q.alias("_q"),
+        F.avg(is_failure("success_status").cast("double")).alias("failure_rate"),
+    ).select(
+        "device_model",
+        "commands",
+        F.col("_q")[0].cast("int").alias("p50_response_time"),
+        F.col("_q")[1].cast("int").alias("p90_response_time"),
+        "failure_rate",
+    )
+
+
 # --- entries ---------------------------------------------------------------------------
 
 
@@ -436,6 +466,10 @@ def run_cross_user_links(spark: SparkSession, root: str) -> DataFrame:
     return cross_user_links(*_r(spark, root, "interactions", "voice_commands", "device_commands", "devices"))
 
 
+def run_command_latency_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return command_latency_by_model(*_r(spark, root, "device_commands", "devices", "voice_commands"))
+
+
 def run_command_sequences(spark: SparkSession, root: str) -> DataFrame:
     return command_sequences(*_r(spark, root, "voice_commands"))
 
