@@ -63,36 +63,14 @@ def test_dedup_stream_writes_each_command_once(spark, folder):
     out = _run_in_two_goes(
         feed, lambda: jobs.dedup_commands_stream(spark, feed.dir, f"{state}/out", f"{state}/ck", 1)
     )
-    assert_same(out, connect(folder), "SELECT DISTINCT * FROM voice_commands")
-
-
-HOURLY_SQL = """
-SELECT CAST(date_trunc('hour', command_ts) AS TIMESTAMP) AS window_start, COUNT(DISTINCT command_id) AS commands,
-       COUNT(DISTINCT user_id) AS speakers,
-       COUNT(DISTINCT command_id) FILTER (WHERE lower(regexp_replace(success_status, '^\\s+|\\s+$', '', 'g')) = 'failure') AS failures
-FROM voice_commands WHERE command_ts IS NOT NULL GROUP BY 1
-"""
-
-SLIDING_SQL = """
-WITH c AS (SELECT DISTINCT command_id, command_ts FROM voice_commands WHERE command_ts IS NOT NULL),
-w AS (
-  SELECT command_id, time_bucket(INTERVAL 15 MINUTE, command_ts) - k * INTERVAL 15 MINUTE AS s
-  FROM c, range(0, 4) r(k)
-)
-SELECT s AS window_start, s + INTERVAL 60 MINUTE AS window_end, COUNT(*) AS commands FROM w GROUP BY s
-"""
-
-ROLLUP_SQL = """
-SELECT interaction_date, skill_id, COUNT(*) AS interactions, COALESCE(SUM(duration), 0) AS total_duration
-FROM (SELECT DISTINCT ON (interaction_id) * FROM interactions) WHERE interaction_date IS NOT NULL GROUP BY 1, 2
-"""
+    assert_same(out, connect(folder), jobs.DEDUP_COMMANDS_SQL)
 
 
 def test_hourly_stream(spark, folder):
     feed = Feed(_split(f"{folder}/voice_commands.parquet", "command_id", 3, True))
     state = tempfile.mkdtemp(prefix="hourly-")
     out = _run_in_two_goes(feed, lambda: jobs.commands_per_hour_stream(spark, feed.dir, state, 1))
-    assert_same(out, connect(folder), HOURLY_SQL)
+    assert_same(out, connect(folder), jobs.HOURLY_SQL)
 
 
 def test_sliding_stream(spark, folder):
@@ -101,14 +79,14 @@ def test_sliding_stream(spark, folder):
     out = _run_in_two_goes(
         feed, lambda: jobs.commands_sliding_stream(spark, feed.dir, state, max_files_per_trigger=1)
     )
-    assert_same(out, connect(folder), SLIDING_SQL)
+    assert_same(out, connect(folder), jobs.SLIDING_SQL)
 
 
 def test_rollup_stream(spark, folder):
     feed = Feed(_split(f"{folder}/interactions.parquet", "interaction_id", 3, True))
     state = tempfile.mkdtemp(prefix="rollup-")
     out = _run_in_two_goes(feed, lambda: jobs.interaction_rollup_stream(spark, feed.dir, state, 1))
-    assert_same(out, connect(folder), ROLLUP_SQL)
+    assert_same(out, connect(folder), jobs.ROLLUP_SQL)
 
 
 def _python_sessions(folder, gap=dt.timedelta(minutes=30)):

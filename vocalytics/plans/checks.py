@@ -240,3 +240,52 @@ WHERE skill_id IS NOT NULL AND skill_id NOT IN (SELECT skill_id FROM skills WHER
 UNION ALL SELECT 'skill_usage', 'interaction_id', interaction_id, COUNT(*) FROM skill_usage
 WHERE interaction_id IS NOT NULL AND interaction_id NOT IN (SELECT interaction_id FROM interactions WHERE interaction_id IS NOT NULL) GROUP BY 3
 """
+
+
+def _key_sql(spec: TableSpec) -> str:
+    k = spec.primary_key
+    return f"{k[0]} AS key1, " + (f"{k[1]} AS key2" if len(k) > 1 else "CAST(NULL AS BIGINT) AS key2")
+
+
+def _violations_sql() -> str:
+    parts = []
+    for s in LOAD_ORDER:
+        key = _key_sql(s)
+        nonnull = " AND ".join(f"{c} IS NOT NULL" for c in s.primary_key)
+        parts.append(
+            f"SELECT '{s.name}' AS table_name, 'primary_key' AS rule, {key}, '{','.join(s.primary_key)}' AS column_name "
+            f"FROM {s.name} WHERE {nonnull} GROUP BY {', '.join(s.primary_key)} HAVING COUNT(*) > 1"
+        )
+        for c in s.not_null:
+            parts.append(f"SELECT '{s.name}', 'not_null', {key}, '{c}' FROM {s.name} WHERE {c} IS NULL")
+        for c in s.unique:
+            parts.append(
+                f"SELECT '{s.name}', 'unique', {key}, '{c}' FROM {s.name} WHERE {c} IN "
+                f"(SELECT {c} FROM {s.name} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)"
+            )
+        for fk in s.foreign_keys:
+            parts.append(
+                f"SELECT '{s.name}', 'foreign_key', {key}, '{fk.column}' FROM {s.name} WHERE {fk.column} IS NOT NULL "
+                f"AND {fk.column} NOT IN (SELECT {fk.parent_column} FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL)"
+            )
+        for c, n in s.lengths.items():
+            parts.append(f"SELECT '{s.name}', 'length', {key}, '{c}' FROM {s.name} WHERE length(rtrim({c}, ' ')) > {n}")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+BATCH_VIOLATIONS_SQL = _violations_sql()
+
+
+def _length_sql() -> str:
+    parts = []
+    for t in LENGTH_TABLES:
+        for c, n in SPECS[t].lengths.items():
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({n} AS INTEGER) AS max_chars, "
+                f"COUNT(*) FILTER (WHERE length(rtrim({c}, ' ')) > {n}) AS over_rows, "
+                f"COUNT(*) FILTER (WHERE length({c}) > {n} AND length(rtrim({c}, ' ')) <= {n}) AS trimmed_rows FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+LENGTH_REPORT_SQL = _length_sql()

@@ -166,6 +166,8 @@ def _run_load(table: str):
     return run
 
 
+LOADED_TABLES = tuple(s.name for s in LOAD_ORDER)
+
 run_load_users = _run_load("users")
 run_load_skills = _run_load("skills")
 run_load_devices = _run_load("devices")
@@ -174,3 +176,48 @@ run_load_interactions = _run_load("interactions")
 run_load_user_skills = _run_load("user_skills")
 run_load_device_commands = _run_load("device_commands")
 run_load_skill_usage = _run_load("skill_usage")
+
+
+# --- the same results in plain SQL, for checking ------------------------------------
+
+
+def _load_ctes(upto: str) -> str:
+    """One CTE ``<table>_ok`` of loaded rows per table, parents first."""
+    ctes = []
+    for s in LOAD_ORDER:
+        cols = s.column_names
+        cut = ", ".join(
+            f"CASE WHEN length({c}) > {s.lengths[c]} AND length(rtrim({c}, ' ')) <= {s.lengths[c]} "
+            f"THEN substr({c}, 1, {s.lengths[c]}) ELSE {c} END AS {c}" if c in s.lengths else c
+            for c in cols
+        )
+        too_long = " OR ".join(f"coalesce(length(rtrim({c}, ' ')) > {n}, false)" for c, n in s.lengths.items()) or "false"
+        pk = ", ".join(s.primary_key)
+        uniq = [f"(SELECT COUNT(*) FROM {s.name}_c y WHERE y.{c} = x.{c}) <= 1" for c in s.unique]
+        refs = [
+            f"(x.{fk.column} IS NULL OR x.{fk.column} IN (SELECT {fk.parent_column} FROM {fk.parent}_ok))"
+            for fk in s.foreign_keys
+        ]
+        ctes.append(f"{s.name}_c AS (SELECT {cut}, {too_long} AS _too_long FROM (SELECT DISTINCT * FROM {s.name}))")
+        window_ok = " AND ".join(
+            ["NOT _too_long"] + [f"{c} IS NOT NULL" for c in s.not_null] + [f"COUNT(*) OVER (PARTITION BY {pk}) = 1"]
+        )
+        ctes.append(f"{s.name}_w AS (SELECT *, {window_ok} AS _ok FROM {s.name}_c)")
+        extra = " AND ".join(["x._ok"] + uniq + refs)
+        ctes.append(f"{s.name}_ok AS (SELECT {', '.join(cols)} FROM {s.name}_w x WHERE {extra})")
+        if s.name == upto:
+            break
+    return "WITH " + ",\n".join(ctes)
+
+
+def load_sql(table: str) -> str:
+    return _load_ctes(table) + f"\nSELECT * FROM {table}_ok"
+
+
+RELOAD_REPORT_SQL = _load_ctes("skill_usage") + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, (SELECT COUNT(*) FROM {s.name}) AS rows_read, "
+    f"(SELECT COUNT(*) FROM {s.name}_ok) AS rows_loaded, "
+    f"(SELECT COUNT(*) FROM {s.name}) - (SELECT COUNT(*) FROM {s.name}_c) AS rows_repeated, "
+    f"(SELECT COUNT(*) FROM {s.name}_c) - (SELECT COUNT(*) FROM {s.name}_ok) AS rows_quarantined"
+    for s in LOAD_ORDER
+)

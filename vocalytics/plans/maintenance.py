@@ -152,3 +152,67 @@ def run_retire_skills(spark: SparkSession, root: str) -> DataFrame:
 def run_delete_all(spark: SparkSession, root: str) -> DataFrame:
     tables = _raw(spark, root, [s.name for s in LOAD_ORDER])
     return delete_all_users(tables, new_folder(spark, "delete_all"))
+
+
+# --- the same results in plain SQL, for checking ------------------------------------
+
+DELETE_DEVICE_SQL = """
+WITH d AS (SELECT DISTINCT device_id FROM devices WHERE device_name = 'Kitchen Speaker')
+SELECT 'devices' AS table_name, device_id AS id1, CAST(NULL AS BIGINT) AS id2 FROM d
+UNION ALL
+SELECT DISTINCT 'device_commands', device_id, command_id FROM device_commands WHERE device_id IN (SELECT device_id FROM d)
+"""
+
+_CASCADE_CTES = """
+u AS (SELECT DISTINCT user_id FROM users WHERE {where}),
+d AS (SELECT DISTINCT device_id FROM devices WHERE user_id IN (SELECT user_id FROM u)),
+c AS (SELECT DISTINCT command_id FROM voice_commands WHERE user_id IN (SELECT user_id FROM u)),
+i AS (SELECT DISTINCT interaction_id FROM interactions
+      WHERE user_id IN (SELECT user_id FROM u) OR command_id IN (SELECT command_id FROM c)),
+us AS (SELECT DISTINCT user_id, skill_id FROM user_skills WHERE user_id IN (SELECT user_id FROM u)),
+dc AS (SELECT DISTINCT device_id, command_id FROM device_commands
+       WHERE device_id IN (SELECT device_id FROM d) OR command_id IN (SELECT command_id FROM c)),
+su AS (SELECT DISTINCT skill_id, interaction_id FROM skill_usage WHERE interaction_id IN (SELECT interaction_id FROM i))
+"""
+
+DELETE_CASCADE_USERS_SQL = "WITH " + _CASCADE_CTES.format(where="user_id % 10 = 3") + """
+SELECT 'users' AS table_name, user_id AS id1, CAST(NULL AS BIGINT) AS id2 FROM u
+UNION ALL SELECT 'devices', device_id, NULL FROM d
+UNION ALL SELECT 'voice_commands', command_id, NULL FROM c
+UNION ALL SELECT 'interactions', interaction_id, NULL FROM i
+UNION ALL SELECT 'user_skills', user_id, skill_id FROM us
+UNION ALL SELECT 'device_commands', device_id, command_id FROM dc
+UNION ALL SELECT 'skill_usage', skill_id, interaction_id FROM su
+"""
+
+DELETE_ALL_SQL = """
+WITH u AS (SELECT DISTINCT user_id FROM users),
+c AS (SELECT DISTINCT command_id FROM voice_commands WHERE user_id IN (SELECT user_id FROM u)),
+d AS (SELECT DISTINCT device_id FROM devices WHERE user_id IN (SELECT user_id FROM u)),
+i AS (SELECT DISTINCT interaction_id FROM interactions
+      WHERE user_id IN (SELECT user_id FROM u) OR command_id IN (SELECT command_id FROM c))
+SELECT 'users' AS table_name, (SELECT COUNT(*) FROM users) AS rows_before, 0::BIGINT AS rows_after
+UNION ALL SELECT 'skills', (SELECT COUNT(*) FROM skills), (SELECT COUNT(*) FROM skills)
+UNION ALL SELECT 'devices', (SELECT COUNT(*) FROM devices),
+  (SELECT COUNT(*) FROM devices WHERE user_id NOT IN (SELECT user_id FROM u))
+UNION ALL SELECT 'voice_commands', (SELECT COUNT(*) FROM voice_commands),
+  (SELECT COUNT(*) FROM voice_commands WHERE user_id NOT IN (SELECT user_id FROM u))
+UNION ALL SELECT 'user_skills', (SELECT COUNT(*) FROM user_skills),
+  (SELECT COUNT(*) FROM user_skills WHERE user_id NOT IN (SELECT user_id FROM u))
+UNION ALL SELECT 'interactions', (SELECT COUNT(*) FROM interactions),
+  (SELECT COUNT(*) FROM interactions WHERE interaction_id NOT IN (SELECT interaction_id FROM i))
+UNION ALL SELECT 'device_commands', (SELECT COUNT(*) FROM device_commands),
+  (SELECT COUNT(*) FROM device_commands
+   WHERE device_id NOT IN (SELECT device_id FROM d) AND command_id NOT IN (SELECT command_id FROM c))
+UNION ALL SELECT 'skill_usage', (SELECT COUNT(*) FROM skill_usage),
+  (SELECT COUNT(*) FROM skill_usage WHERE interaction_id NOT IN (SELECT interaction_id FROM i))
+"""
+
+RETIRE_SKILLS_SQL = """
+WITH s AS (SELECT DISTINCT skill_id FROM skills WHERE skill_id % 10 = 0)
+SELECT 'skills' AS table_name, skill_id AS id1, CAST(NULL AS BIGINT) AS id2, 'delete' AS action FROM s
+UNION ALL SELECT DISTINCT 'user_skills', user_id, skill_id, 'delete' FROM user_skills WHERE skill_id IN (SELECT skill_id FROM s)
+UNION ALL SELECT DISTINCT 'skill_usage', skill_id, interaction_id, 'delete' FROM skill_usage WHERE skill_id IN (SELECT skill_id FROM s)
+UNION ALL SELECT DISTINCT 'interactions', interaction_id, skill_id, 'set_null' FROM interactions
+  WHERE skill_id IN (SELECT skill_id FROM s)
+"""

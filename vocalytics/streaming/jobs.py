@@ -303,3 +303,29 @@ def run_device_audit_stream(spark: SparkSession, root: str) -> DataFrame:
     return device_audit_stream(
         spark, read_raw(spark, root, DEVICES), table_path(root, "device_changes"), new_folder(spark, "device_audit_stream")
     )
+
+
+# --- the final results in plain SQL, for checking -----------------------------------
+
+DEDUP_COMMANDS_SQL = "SELECT DISTINCT * FROM voice_commands"
+
+HOURLY_SQL = """
+SELECT CAST(date_trunc('hour', command_ts) AS TIMESTAMP) AS window_start, COUNT(DISTINCT command_id) AS commands,
+       COUNT(DISTINCT user_id) AS speakers,
+       COUNT(DISTINCT command_id) FILTER (WHERE lower(regexp_replace(success_status, '^\\s+|\\s+$', '', 'g')) = 'failure') AS failures
+FROM voice_commands WHERE command_ts IS NOT NULL GROUP BY 1
+"""
+
+SLIDING_SQL = """
+WITH c AS (SELECT DISTINCT command_id, command_ts FROM voice_commands WHERE command_ts IS NOT NULL),
+w AS (
+  SELECT command_id, time_bucket(INTERVAL 15 MINUTE, command_ts) - k * INTERVAL 15 MINUTE AS s
+  FROM c, range(0, 4) r(k)
+)
+SELECT s AS window_start, s + INTERVAL 60 MINUTE AS window_end, COUNT(*) AS commands FROM w GROUP BY s
+"""
+
+ROLLUP_SQL = """
+SELECT interaction_date, skill_id, COUNT(*) AS interactions, COALESCE(SUM(duration), 0) AS total_duration
+FROM (SELECT DISTINCT ON (interaction_id) * FROM interactions) WHERE interaction_date IS NOT NULL GROUP BY 1, 2
+"""
