@@ -10,7 +10,6 @@ folder with the declared column order and types.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,7 +133,7 @@ def reload_tables(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     report row per table.
     """
     store = TableStore(spark, store_root)
-    version = uuid.uuid4().hex
+    version = store.new_version()
     out = f"{store.root}/{version}"
     loaded: dict[str, DataFrame] = {}
     report = []
@@ -146,7 +145,7 @@ def reload_tables(spark: SparkSession, root: str, store_root: str) -> DataFrame:
         report.append((s.name, read, stats["loaded"], read - stats["distinct"], stats["quarantined"]))
     for s in AUDIT_TABLES:
         empty_table(spark, s).write.parquet(table_path(out, s.name))
-    store._write_pointer({"version": version, "carried": {}})
+    store.switch_to(version)
     return spark.createDataFrame(
         report,
         "table_name string, rows_read bigint, rows_loaded bigint, rows_repeated bigint, rows_quarantined bigint",

@@ -73,9 +73,9 @@ class TableStore:
     """A set of tables under one root folder, switched atomically.
 
     Tables of a version live in ``<root>/<version>/<table>.parquet``; the
-    file ``<root>/CURRENT`` names the version readers use. ``publish``
-    writes every table of a new version first and only then rewrites the
-    pointer, so readers never see a half-written set.
+    file ``<root>/CURRENT`` names the version readers use. A writer fills
+    a ``new_version`` completely and only then calls ``switch_to``, so
+    readers never see a half-written set.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -107,19 +107,13 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(spec(name).struct).parquet(self.path(name))
 
-    def publish(self, tables: dict[str, DataFrame], carry: tuple[str, ...] = ()) -> str:
-        """Writes ``tables`` as a new version; ``carry`` names tables whose
-        current files the new version keeps by reference."""
-        version = uuid.uuid4().hex
-        for name, df in tables.items():
-            df.select(*spec(name).column_names).write.parquet(self.path(name, version))
-        pointers = {}
-        old = self.current()
-        for name in carry:
-            if old is not None:
-                pointers[name] = self.path(name, old)
-        self._write_pointer({"version": version, "carried": pointers})
-        return version
+    def new_version(self) -> str:
+        """A fresh version folder name; nothing reads it until ``switch_to``."""
+        return uuid.uuid4().hex
+
+    def switch_to(self, version: str) -> None:
+        """Points readers at ``version``; call once all its tables are written."""
+        self._write_pointer({"version": version})
 
     def _write_pointer(self, payload: dict) -> None:
         fs, jvm = self._fs()
@@ -135,10 +129,6 @@ class TableStore:
         fs.rename(tmp, dst)
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the session's shared checkpoint folder."""
     workspace(df.sparkSession)

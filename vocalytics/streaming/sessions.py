@@ -73,3 +73,24 @@ def add_to_sessions(
     merged = merge_intervals(reopened.unionByName(points), gap, rows_per_bucket)
     kept = existing.join(near.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
     return kept.unionByName(merged)
+
+
+# --- the same result in plain SQL, for checking -------------------------------------
+
+SESSIONS_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (command_id) user_id, command_ts FROM voice_commands WHERE command_ts IS NOT NULL
+),
+l AS (
+  SELECT user_id, command_ts,
+         CASE WHEN lag(command_ts) OVER w IS NULL OR command_ts - lag(command_ts) OVER w > INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS opens
+  FROM c WINDOW w AS (PARTITION BY user_id ORDER BY command_ts)
+),
+g AS (
+  SELECT *, SUM(opens) OVER (PARTITION BY user_id ORDER BY command_ts, opens DESC ROWS UNBOUNDED PRECEDING) AS sid
+  FROM l
+)
+SELECT user_id, MIN(command_ts) AS session_start, MAX(command_ts) AS session_end, COUNT(*) AS commands
+FROM g GROUP BY user_id, sid
+"""
