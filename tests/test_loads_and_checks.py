@@ -183,3 +183,28 @@ def test_append_checked_is_all_or_nothing(spark, tmp_path):
     with pytest.raises(checks.InvalidBatch):
         checks.append_checked(tables, "devices", dup, path)
     assert spark.read.parquet(path).where(F.col("device_id") == 345).count() == 1
+
+
+def test_update_checked_refuses_new_violations(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up accounts, devices and links for the test.
+    users = spark.createDataFrame(
+        [(121, "Ana", "ana@x", None, None, "Roswick"), (122, "Bo", "bo@x", None, None, "Glenhaven")],
+        SPECS["users"].struct,
+    )
+    devices = spark.createDataFrame(
+        [(345, "Den", "M1", 121, None, None), (346, "Car", "M2", 122, None, None)], SPECS["devices"].struct
+    )
+    empty = {n: spark.createDataFrame([], SPECS[n].struct) for n in ("voice_commands", "interactions", "user_skills", "skills", "device_commands", "skill_usage")}
+    tables = {"users": users, "devices": devices, **empty}
+    ok = checks.update_checked(tables, "devices", {"user_id": F.lit(122)}, F.col("device_id") == 345)
+    assert ok["devices"].where("user_id = 122").count() == 2
+    with pytest.raises(checks.InvalidBatch):
+        checks.update_checked(tables, "devices", {"user_id": F.lit(999)}, F.col("device_id") == 345)
+    with pytest.raises(checks.InvalidBatch):
+        checks.update_checked(tables, "users", {"user_id": F.lit(500)}, F.col("user_id") == 121)
+    with pytest.raises(checks.InvalidBatch):
+        checks.update_checked(tables, "users", {"email": F.lit("bo@x")}, F.col("user_id") == 121)
+    renamed = checks.update_checked(tables, "users", {"name": F.lit("Anna")}, F.col("user_id") == 121)
+    assert renamed["users"].where("name = 'Anna'").count() == 1

@@ -140,6 +140,31 @@ def append_checked(tables: dict[str, DataFrame], table: str, batch: DataFrame, p
     return append_rows(rows, path, spec)
 
 
+def update_checked(
+    tables: dict[str, DataFrame], table: str, assignments: dict, where
+) -> dict[str, DataFrame]:
+    """Applies an update all or nothing.
+
+    The update is refused when it adds any violation to the table or to
+    the tables that reference it (for example by changing a key that
+    child rows still use, since no reference has an update action).
+    Violations the tables already had do not refuse it. Returns the
+    tables with the updated one replaced.
+    """
+    from vocalytics.operators.mutations import update
+
+    affected = (SPECS[table],) + tuple(s for s in LOAD_ORDER if any(fk.parent == table for fk in s.foreign_keys))
+    after = dict(tables)
+    after[table] = update(tables[table], assignments, where)
+    needed = {s.name for s in affected} | {fk.parent for s in affected for fk in s.foreign_keys}
+    if not needed <= set(after):
+        raise KeyError(f"update of {table} needs tables {sorted(needed - set(after))}")
+    new = batch_violations(after, affected).exceptAll(batch_violations(tables, affected))
+    if not new.isEmpty():
+        raise InvalidBatch(f"update of {table} adds {new.count()} violation(s)")
+    return after
+
+
 def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {n: read_raw(spark, root, n) for n in names}
 
