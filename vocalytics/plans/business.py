@@ -94,15 +94,26 @@ def device_interactions(
 ) -> DataFrame:
     """Any ``n`` (user, device, interaction) combinations of one user.
 
-    The three-way product per user is never materialized: the limit has no
-    order, so Spark pulls join output only until it has ``n`` rows.
+    Per-user row counts (combined map-side) give each user's share of the
+    product; the at most ``n`` users with the largest shares hold at least
+    ``n`` combinations whenever that many exist, so only their rows are
+    joined and the full product is never built.
     """
     u = users.select("user_id", F.col("name").alias("user_name"))
     d = devices.select("user_id", "device_name", "last_used")
     i = interactions.select("user_id", "duration")
+    share = (
+        u.groupBy("user_id").agg(F.count(F.lit(1)).alias("_u"))
+        .join(d.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d")), "user_id")
+        .join(i.groupBy("user_id").agg(F.count(F.lit(1)).alias("_i")), "user_id")
+        .select("user_id", (F.col("_u") * F.col("_d") * F.col("_i")).alias("_p"))
+    )
+    chosen = [r["user_id"] for r in share.orderBy(F.desc("_p")).limit(n).collect()]
+    pick = F.col("user_id").isin(chosen)
     return (
-        u.join(d, "user_id")
-        .join(i, "user_id")
+        u.where(pick)
+        .join(d.where(pick), "user_id")
+        .join(i.where(pick), "user_id")
         .select("user_id", "user_name", "device_name", "last_used", "duration")
         .limit(n)
     )
