@@ -135,7 +135,7 @@ def test_user_audit_stream(spark, folder, parts):
     want = cl.user_audit_rows(users, read_raw(spark, folder, "user_changes"))
     key = lambda r: r["audit_id"]
     assert sorted(spark_rows(got), key=key) == sorted(spark_rows(want), key=key)
-    table = jobs.current_table(spark, state, "users")
+    table = jobs.current_table(spark, state, "users", users)
     final = cl.apply_user_changes(users, read_raw(spark, folder, "user_changes"))
     k2 = lambda r: r["user_id"]
     assert sorted(spark_rows(table), key=k2) == sorted(spark_rows(final), key=k2)
@@ -149,7 +149,7 @@ def test_device_audit_stream(spark, folder):
     want = cl.device_audit_rows(devices, read_raw(spark, folder, "device_changes"))
     key = lambda r: r["audit_id"]
     assert sorted(spark_rows(got), key=key) == sorted(spark_rows(want), key=key)
-    table = jobs.current_table(spark, state, "devices")
+    table = jobs.current_table(spark, state, "devices", devices)
     final = cl.apply_device_changes(devices, read_raw(spark, folder, "device_changes"))
     k2 = lambda r: r["device_id"]
     assert sorted(spark_rows(table), key=k2) == sorted(spark_rows(final), key=k2)

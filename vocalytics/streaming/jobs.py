@@ -35,7 +35,7 @@ from vocalytics.schema import (
 )
 from vocalytics.sources.tables import new_folder, read_raw, table_path
 from vocalytics.streaming.sessions import SESSION_COLUMNS, add_to_sessions
-from vocalytics.streaming.state import BatchLog, BatchVersions, read_stream
+from vocalytics.streaming.state import BatchLog, BatchVersions, BucketedTable, read_stream
 
 TS = T.TimestampNTZType()
 LONG = T.LongType()
@@ -196,25 +196,30 @@ def user_sessions_stream(
     state_root: str,
     gap: dt.timedelta = dt.timedelta(minutes=30),
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Speaker sessions kept current; a late command joins or bridges the
-    sessions around it, as if all rows had been present."""
-    table = BatchVersions(spark, f"{state_root}/sessions", SESSIONS)
+    sessions around it, as if all rows had been present. Only the speaker
+    buckets a batch touches are rewritten."""
+    table = BucketedTable(spark, f"{state_root}/sessions", SESSIONS, ["user_id"], buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read_before(batch_id, spark.createDataFrame([], SESSIONS))
-        table.write(batch_id, add_to_sessions(prev, batch, gap).select(*SESSION_COLUMNS))
+        previous = table.manifest_before(batch_id)
+        touched = table.touched(batch.select("user_id"))
+        prev = table.read_buckets(previous, touched)
+        table.write(batch_id, add_to_sessions(prev, batch, gap).select(*SESSION_COLUMNS), touched, previous)
 
     stream = read_stream(spark, source, VOICE_COMMANDS.struct, max_files_per_trigger).dropDuplicates(["command_id"])
     _run(stream, process, f"{state_root}/_checkpoint")
-    return table.read_latest(spark.createDataFrame([], SESSIONS))
+    return table.read_latest()
 
 
 PROGRESS = T.StructType([T.StructField("high_water", LONG), T.StructField("next_audit_id", LONG)])
 
 
-def _audit_stream(spark, base, source, state_root, spec_changes, spec_table, spec_audit, apply, audit, max_files):
-    table = BatchVersions(spark, f"{state_root}/{spec_table.name}", spec_table.struct)
+def _audit_stream(spark, base, source, state_root, spec_changes, spec_table, spec_audit, apply, audit, max_files, buckets=64):
+    key = spec_table.primary_key[0]
+    table = BucketedTable(spark, f"{state_root}/{spec_table.name}", spec_table.struct, [key], buckets, base)
     log = BatchLog(spark, f"{state_root}/{spec_audit.name}", spec_audit.struct)
     progress = BatchVersions(spark, f"{state_root}/_progress", PROGRESS)
 
@@ -223,14 +228,17 @@ def _audit_stream(spark, base, source, state_root, spec_changes, spec_table, spe
         row = p.first() if p is not None else None
         high_water = row["high_water"] if row else None
         next_id = row["next_audit_id"] if row else 1
-        current = table.read_before(batch_id, base)
         # Arrivals are in change_id order, so anything at or below the
         # high-water mark is a redelivery of a change already applied.
         fresh = batch if high_water is None else batch.where(F.col("change_id") > F.lit(high_water))
         fresh = fresh.dropDuplicates(["change_id"])
+        # Only the key buckets this batch changes are read and rewritten.
+        previous = table.manifest_before(batch_id)
+        touched = table.touched(fresh.select(key))
+        current = table.read_buckets(previous, touched)
         rows = audit(current, fresh, next_id)
         log.write(batch_id, rows)
-        table.write(batch_id, apply(current, fresh))
+        table.write(batch_id, apply(current, fresh), touched, previous)
         written = spark.read.schema(spec_audit.struct).parquet(f"{log.root}/batch={batch_id}").count()
         top = batch.agg(F.max("change_id")).first()[0]
         hw = top if high_water is None else max(high_water, top if top is not None else high_water)
@@ -262,11 +270,14 @@ def device_audit_stream(
     )
 
 
-def current_table(spark: SparkSession, state_root: str, name: str) -> DataFrame | None:
-    """The stored table a stream keeps current, as of its last batch."""
+def current_table(spark: SparkSession, state_root: str, name: str, initial: DataFrame, buckets: int = 64) -> DataFrame:
+    """The stored table an audit stream keeps current, as of its last batch."""
     from vocalytics.schema import spec
 
-    return BatchVersions(spark, f"{state_root}/{name}", spec(name).struct).read_latest()
+    s = spec(name)
+    return BucketedTable(
+        spark, f"{state_root}/{name}", s.struct, [s.primary_key[0]], buckets, initial.select(*s.column_names)
+    ).read_latest()
 
 
 # --- entries over a folder of tables -------------------------------------------------
