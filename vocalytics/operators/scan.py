@@ -64,11 +64,6 @@ def range_buckets(
     return out.withColumn(name, F.when(v.isNotNull(), F.col(name).cast("long"))), len(splits) - 1
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def prefix_max(
     df: DataFrame,
     partition_cols: list[str],

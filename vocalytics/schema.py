@@ -257,7 +257,3 @@ SEQUENCE_START = {"users": 100, "voice_commands": 200, "devices": 300, "skills":
 def spec(name: str) -> TableSpec:
     return SPECS[name]
 
-
-def children_of(parent: str, specs=LOAD_ORDER) -> list[tuple[TableSpec, ForeignKey]]:
-    """Every (child spec, foreign key) that references ``parent``."""
-    return [(s, fk) for s in specs for fk in s.foreign_keys if fk.parent == parent]
