@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    Interaction,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +37,7 @@ def failure_features(commands: DataFrame) -> DataFrame:
         .when(status_label("success_status") == "success", 0.0)
         .alias("label"),
         F.log1p(F.greatest(F.coalesce(rt, F.lit(0)), F.lit(0)).cast("double")).alias("log_rt"),
+        F.pow(F.log1p(F.greatest(F.coalesce(rt, F.lit(0)), F.lit(0)).cast("double")), 2).alias("log_rt_sq"),
         F.coalesce((rt <= 0).cast("double"), F.lit(0.0)).alias("rt_nonpositive"),
         rt.isNull().cast("double").alias("rt_missing"),
         F.coalesce(F.hour("command_ts"), F.lit(-1)).cast("double").alias("hour"),
@@ -45,11 +53,16 @@ def failure_pipeline() -> Pipeline:
             StringIndexer(inputCol="profile", outputCol="profile_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["profile_ix"], outputCols=["profile_vec"], handleInvalid="keep"),
             HashingTF(inputCol="tokens", outputCol="text_vec", numFeatures=1 << 12),
+            # Slow responses fail more often on some profiles than others.
+            Interaction(inputCols=["profile_vec", "log_rt"], outputCol="profile_rt"),
             VectorAssembler(
-                inputCols=["log_rt", "rt_nonpositive", "rt_missing", "hour", "dow", "profile_vec", "text_vec"],
+                inputCols=[
+                    "log_rt", "log_rt_sq", "rt_nonpositive", "rt_missing", "hour", "dow",
+                    "profile_vec", "profile_rt", "text_vec",
+                ],
                 outputCol="features",
             ),
-            LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0),
+            LogisticRegression(maxIter=20, regParam=0.001, elasticNetParam=0.0),
         ]
     )
 
