@@ -85,8 +85,20 @@ def batch_violations(tables: dict[str, DataFrame], specs=LOAD_ORDER) -> DataFram
             df.where(nonnull_key).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         )
         out.append(_violation(dup, s, "primary_key", ",".join(key)))
-        for c in s.not_null:
-            out.append(_violation(df.where(F.col(c).isNull()), s, "not_null", c))
+        # Row-level rules (not-null and length) share one scan of the table.
+        row_rules = [
+            F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name")))
+            for c in s.not_null
+        ] + [
+            F.when(C.over_limit(c, n), F.struct(F.lit("length").alias("rule"), F.lit(c).alias("column_name")))
+            for c, n in s.lengths.items()
+        ]
+        key1, key2 = _keys(s)
+        out.append(
+            df.select(key1, key2, F.explode(F.array_compact(F.array(*row_rules))).alias("v")).select(
+                F.lit(s.name).alias("table_name"), "v.rule", "key1", "key2", "v.column_name"
+            )
+        )
         for c in s.unique:
             clash = C.check_unique(df, c).select(c)
             out.append(_violation(df.join(clash, c, "left_semi"), s, "unique", c))
@@ -97,8 +109,6 @@ def batch_violations(tables: dict[str, DataFrame], specs=LOAD_ORDER) -> DataFram
                 parent, F.col(fk.column) == F.col("_pk"), "left_anti"
             )
             out.append(_violation(orphans, s, "foreign_key", fk.column))
-        for c, n in s.lengths.items():
-            out.append(_violation(df.where(C.over_limit(c, n)), s, "length", c))
     return _union(out).distinct()
 
 
