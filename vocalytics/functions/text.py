@@ -51,3 +51,12 @@ def is_success(c) -> Column:
 def char_length(c) -> Column:
     """Length in Unicode code points; null stays null."""
     return F.char_length(_col(c))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp without time zone from a naive ``datetime``.
+
+    Built from ISO text, so neither the Python process's nor the
+    session's time zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vocalytics.functions.text import collapse_ws, is_failure, is_success, normalize_text, trim_lower
+from vocalytics.functions.text import collapse_ws, is_failure, is_success, normalize_text, ntz_literal, trim_lower
 from vocalytics.operators.scan import DEFAULT_ROWS_PER_BUCKET, prefix_max, range_buckets
 from vocalytics.sources.tables import cut_lineage, read_raw
 
@@ -247,7 +247,7 @@ def device_interaction_time(devices: DataFrame, device_commands: DataFrame, inte
 def stale_devices(devices: DataFrame, as_of: dt.date = dt.date(2026, 1, 1), idle_days: int = 90) -> DataFrame:
     """Devices never used, or idle since before ``as_of - idle_days``."""
     cutoff = dt.datetime.combine(as_of - dt.timedelta(days=idle_days), dt.time())
-    stale = F.col("last_used").isNull() | (F.col("last_used") < F.lit(cutoff).cast("timestamp_ntz"))
+    stale = F.col("last_used").isNull() | (F.col("last_used") < ntz_literal(cutoff))
     return devices.where(stale).select(
         "device_id",
         "user_id",

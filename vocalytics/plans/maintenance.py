@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocalytics.functions.text import ntz_literal
 from vocalytics.operators.mutations import delete, removed_keys, update
 from vocalytics.operators.scan import dense_number
 from vocalytics.plans.business import device_lookup
@@ -58,8 +59,8 @@ def touch_devices(
             "device_id",
             "user_id",
             F.col("last_used").alias("old_last_used"),
-            F.lit(ts).cast("timestamp_ntz").alias("new_last_used"),
-            F.lit(now).cast("timestamp_ntz").alias("change_timestamp"),
+            ntz_literal(ts).alias("new_last_used"),
+            ntz_literal(now).alias("change_timestamp"),
         ),
         [F.col("device_id")],
         F.col("device_id"),
@@ -68,10 +69,10 @@ def touch_devices(
     ).select(*DEVICE_USAGE_AUDIT.column_names)
     audit = write_table(audit, table_path(out, "device_usage_audit"), mode="append")
     updated = write_table(
-        update(devices, {"last_used": F.lit(ts).cast("timestamp_ntz")}, hit), table_path(out, "devices")
+        update(devices, {"last_used": ntz_literal(ts)}, hit), table_path(out, "devices")
     )
     after = device_lookup(updated, name).where(
-        F.col("last_used").isNull() | (F.col("last_used") != F.lit(ts).cast("timestamp_ntz"))
+        F.col("last_used").isNull() | (F.col("last_used") != ntz_literal(ts))
     )
     if not after.isEmpty():
         raise AssertionError("a matched device kept its old last_used")
