@@ -58,3 +58,12 @@ def test_conform_coerces_text(spark):
     assert got[0]["last_used"] == dt.datetime(2024, 1, 3)
     assert got[1]["last_used"] == dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
     assert got[1]["purchase_date"] is None and got[0]["device_id"] == 42
+
+
+def test_serial_keeps_explicit_ids(spark):
+    from vocalytics.operators.keys import fill_serial
+
+    batch = spark.createDataFrame([(None, 5), (7, 1), (None, 2)], "interaction_id long, ord long")
+    rows, nxt = fill_serial(batch, "interaction_id", "ord", 1)
+    assert sorted((r["ord"], r["interaction_id"]) for r in rows.collect()) == [(1, 7), (2, 1), (5, 2)]
+    assert nxt == 3

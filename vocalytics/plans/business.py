@@ -160,15 +160,21 @@ def distinct_user_commands(
     )
 
 
-def device_command_pairs(devices: DataFrame, commands: DataFrame) -> DataFrame:
+def device_command_pairs(devices: DataFrame, commands: DataFrame, collation: str | None = None) -> DataFrame:
     """Every device beside every command its owner spoke, sorted by device
-    name and command text (code point order, nulls last)."""
+    name and command text, nulls last: by code point, or by ``collation``
+    (for example ``"UNICODE"`` or ``"UTF8_LCASE"``) when one is given."""
     d = devices.select("user_id", "device_name")
     c = commands.select("user_id", "command_text")
+
+    def key(name: str):
+        col = F.col(name) if collation is None else F.collate(F.col(name), collation)
+        return col.asc_nulls_last()
+
     return (
         d.join(c, "user_id")
         .select("device_name", "command_text")
-        .orderBy(F.asc_nulls_last("device_name"), F.asc_nulls_last("command_text"))
+        .orderBy(key("device_name"), key("command_text"))
     )
 
 
