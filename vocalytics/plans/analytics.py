@@ -620,6 +620,7 @@ SELECT prev AS from_command, t AS to_command, COUNT(*) AS transitions FROM p WHE
 """
 
 CHECKED = (
+    "account_clusters",
     "popular_commands",
     "popular_commands_by_device_model",
     "command_success_rate",
@@ -636,3 +637,26 @@ CHECKED = (
     "cross_user_links",
     "command_sequences",
 )
+
+ACCOUNT_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+m AS (
+  SELECT user_id, 'e' || {_TRIM_LOWER.format(c='email')} AS g FROM users WHERE email IS NOT NULL
+  UNION ALL
+  SELECT user_id, 'n' || {_NORM.format(c='name')} || chr(0) || {_NORM.format(c='location')}
+  FROM users WHERE name IS NOT NULL AND location IS NOT NULL
+),
+hub AS (SELECT g, min(user_id) AS h FROM m GROUP BY g HAVING COUNT(*) > 1),
+e AS (
+  SELECT m.user_id AS src, hub.h AS dst FROM m JOIN hub USING (g)
+  UNION SELECT hub.h, m.user_id FROM m JOIN hub USING (g)
+),
+reach(node, other) AS (
+  SELECT src, src FROM e
+  UNION
+  SELECT e.dst, r.other FROM reach r JOIN e ON r.node = e.src
+),
+c AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS user_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+QUALIFY cluster_size >= 2
+"""
