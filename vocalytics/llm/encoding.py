@@ -18,9 +18,9 @@ import pyarrow as pa
 from vocalytics.llm import texts as T
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 1_000_000
 #: Pieces whose ids a Python worker keeps. Frequent ones come early.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 700_000
 _CODES = np.arange(256)
 _LETTER = ((_CODES >= 65) & (_CODES <= 90)) | ((_CODES >= 97) & (_CODES <= 122))
 _MARK = np.isin(_CODES, [ord(c) for c in ".,!%$#&*|"])

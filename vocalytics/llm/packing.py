@@ -12,11 +12,13 @@ length which sequence it joins, and Spark numbers the pieces.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vocalytics.llm.encoding import encoder
 from vocalytics.llm.numbering import numbered
@@ -25,7 +27,9 @@ from vocalytics.sources.tables import new_folder, write_table
 WINDOW = 4096
 #: Length classes of the least-squares problem.
 CLASSES = 64
-_PIECES = "array<struct<start:long,length:long,ids:binary>>"
+PIECE_COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens"]
+#: Bytes of ids that a task holds before it passes them on.
+SENT_BYTES = 4_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) -> DataFrame:
@@ -37,19 +41,29 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WIN
     """
     end, step = np.array([end_id], "<u4").tobytes(), 4 * window
 
-    def cut(texts: pa.Array) -> pa.Array:
-        out = []
-        for coded in encoder(tokenizer).encode(texts):
-            ids = coded.tobytes() + end
-            out.append([(i // 4, len(ids[i : i + step]) // 4, ids[i : i + step]) for i in range(0, len(ids), step)])
-        fields = [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
-        return pa.array(out, pa.list_(pa.struct(fields)))
-
-    pieces = docs.select("doc_id", F.arrow_udf(cut, _PIECES)("text").alias("pieces"))
-    total = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"])
-    return pieces.select("doc_id", total.alias("doc_tokens"), F.explode("pieces").alias("piece")).select(
-        "doc_id", "piece.*", "doc_tokens"
-    )
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, waiting = [], 0
+            for row, coded in enumerate(encoder(tokenizer).encode(batch.column("text"))):
+                ids = coded.tobytes() + end
+                rows += [(row, i // 4, ids[i : i + step], len(ids) // 4) for i in range(0, len(ids), step)]
+                waiting += len(ids)
+                if waiting > SENT_BYTES:
+                    yield table(batch, rows)
+                    rows, waiting = [], 0
+            yield table(batch, rows)
+
+    def table(batch: pa.RecordBatch, rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
+        row, start, ids, total = ([r[k] for r in rows] for k in range(4))
+        doc_id = batch.column("doc_id").take(pa.array(row, pa.int64()))
+        columns = [pa.array(start, pa.int64()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
+        return pa.RecordBatch.from_arrays([doc_id, *columns, pa.array(total, pa.int64())], PIECE_COLUMNS)
+
+    kinds = ("long", "long", "binary", "long")
+    schema = StructType([docs.schema["doc_id"]])
+    for name, kind in zip(PIECE_COLUMNS[1:], kinds, strict=True):
+        schema = schema.add(name, kind)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
