@@ -140,8 +140,7 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     groups = write_table(groups.groupBy("key").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")), new_folder(docs.sparkSession, "text-groups"))
     bounds = shard_bounds(groups, shards)
     rows = groups.agg(F.sum("n")).first()[0] or 0
-    shard = F.lit(0)
-    for bound in bounds:
-        shard = shard + (F.col("_key") >= F.lit(bound)).cast("int")
-    placed = docs.withColumns({"size": size, "_key": text_key(F.col("text"))}).withColumn("shard", shard)
-    return numbered(placed.drop("_key"), "shard", ["doc_id", "size"], rows, "slot")
+    # The digest is the argument of a lambda, so that it is computed once.
+    before = F.transform(F.array(text_key(F.col("text"))), lambda key: F.size(F.filter(F.lit(bounds), lambda b: b <= key)))
+    placed = docs.withColumns({"size": size, "shard": before[0] if bounds else F.lit(0)})
+    return numbered(placed, "shard", ["doc_id", "size"], rows, "slot")
