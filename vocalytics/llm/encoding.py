@@ -18,7 +18,7 @@ import pyarrow as pa
 from vocalytics.llm import texts as T
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 #: Pieces whose ids a Python worker keeps. Frequent ones come early.
 KEPT_PIECES = 700_000
 _CODES = np.arange(256)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BYTES = np.arange(256)
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -98,7 +98,7 @@ def split_words(
     before[inner] = True
     after[inner - 1] = True
     starts, ends = np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
-    up, down = _powers(max(21, int(n).bit_length()))
+    up, down = _powers(max(19, int(n).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
