@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocalytics.functions.text import collapse_ws, is_failure, is_success, normalize_text, ntz_literal, trim_lower
+from vocalytics.functions.times import wall_clock_micros
 from vocalytics.operators.scan import DEFAULT_ROWS_PER_BUCKET, prefix_max, range_buckets
 from vocalytics.sources.tables import cut_lineage, read_raw
 
@@ -354,7 +355,7 @@ def command_sequences(commands: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     """
     c = distinct_commands(commands).where(F.col("command_ts").isNotNull() & F.col("command_text").isNotNull())
     c = cut_lineage(c.select("user_id", "command_id", "command_ts", normalize_text("command_text").alias("t")))
-    c, _ = range_buckets(c, F.unix_micros(F.col("command_ts").cast("timestamp")), rows_per_bucket)
+    c, _ = range_buckets(c, wall_clock_micros("command_ts"), rows_per_bucket)
     c = prefix_max(
         c,
         ["user_id"],

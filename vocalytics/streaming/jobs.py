@@ -102,7 +102,7 @@ def commands_per_hour_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         b = batch.where(F.col("command_ts").isNotNull()).select(
-            F.date_trunc("hour", "command_ts").cast("timestamp_ntz").alias("window_start"),
+            F.window("command_ts", "1 hour")["start"].alias("window_start"),
             "user_id",
             is_failure("success_status").cast("long").alias("f"),
         )

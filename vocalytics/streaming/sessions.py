@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vocalytics.functions.times import wall_clock_micros
 from vocalytics.operators.scan import DEFAULT_ROWS_PER_BUCKET, prefix_max, range_buckets
 from vocalytics.sources.tables import cut_lineage
 
@@ -25,8 +26,8 @@ def merge_intervals(
     """Merges (user_id, start, end, n) intervals closer than ``gap`` into
     sessions (user_id, session_start, session_end, commands)."""
     micros = int(gap / dt.timedelta(microseconds=1))
-    start_us = F.unix_micros(F.col("start").cast("timestamp"))
-    end_us = F.unix_micros(F.col("end").cast("timestamp"))
+    start_us = wall_clock_micros("start")
+    end_us = wall_clock_micros("end")
     x = cut_lineage(intervals.select("user_id", "start", "end", "n", start_us.alias("_s"), end_us.alias("_e")))
     x, _ = range_buckets(x, F.col("_s"), rows_per_bucket)
     order = [F.col("_s"), F.col("_e")]

@@ -135,8 +135,10 @@ class BucketedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
-        self.buckets = buckets
         self.initial = initial
+        # A stored table keeps the bucket count it was made with.
+        ids = self._manifest_ids()
+        self.buckets = self._load(ids[-1])["buckets"] if ids else buckets
 
     def bucket(self):
         from pyspark.sql import functions as F
@@ -152,13 +154,16 @@ class BucketedTable:
                       if st.getPath().getName().endswith(".json"))
 
     def _read_manifest(self, batch_id: int) -> dict[int, str]:
+        return {int(k): v for k, v in self._load(batch_id)["folders"].items()}
+
+    def _load(self, batch_id: int) -> dict:
         import json
 
         fs, jvm = _fs(self.spark, self.root)
         stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/{batch_id}.json"))
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return {int(k): v for k, v in json.loads(reader.readLine()).items()}
+            return json.loads(reader.readLine())
         finally:
             stream.close()
 
@@ -216,7 +221,8 @@ class BucketedTable:
         tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/.{batch_id}.{uuid.uuid4().hex}")
         out = fs.create(tmp, True)
         try:
-            out.write(bytearray(json.dumps({str(k): v for k, v in manifest.items()}).encode("utf-8")))
+            stored = {"buckets": self.buckets, "folders": {str(k): v for k, v in manifest.items()}}
+            out.write(bytearray(json.dumps(stored).encode("utf-8")))
         finally:
             out.close()
         dst = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/{batch_id}.json")
