@@ -24,10 +24,16 @@ def test_keys_independent_of_partitioning(spark, ids, parts, per_bucket):
 
 def test_step_and_repeats(spark):
     df = spark.createDataFrame([(5,), (5,), (1,), (9,)], "x long")
-    got = sorted(r["k"] for r in dense_number(df, [F.col("x")], F.col("x"), "k", 10, 3, 1).collect())
+    got = sorted(r["k"] for r in dense_number(df, ["x"], "k", 10, 3, 1).collect())
     assert got == [10, 13, 16, 19]
 
 
+def test_buckets_grow_with_the_rows(spark):
+    got = dense_number(spark.range(4200).select((-F.col("id")).alias("x")), ["x"], "k", 0, 1, rows_per_bucket=1)
+    assert got.where("k <> x + 4199").count() == 0
+    assert got.select("k").distinct().count() == 4200
+
+
 def test_serials_continue_across_batches(spark):
     a = spark.createDataFrame([(3,), (1,)], "id long")
     b = spark.createDataFrame([(2,), (2,), (7,)], "id long")

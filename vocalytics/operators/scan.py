@@ -4,23 +4,21 @@ A window partitioned only by an entity key sends all rows of a hot key to
 one task, and a window with no partition sends the whole table there. The
 operators here split the order axis into range buckets instead:
 
-1. each row gets a bucket from quantile ranges of its order value, so a
-   bucket holds a bounded slice of any key's history;
+1. rows are range-partitioned by their order, and each keeps the number of
+   its partition as its bucket, so a bucket holds a bounded slice of any
+   key's history;
 2. the scan runs inside each (key, bucket) with an ordinary window;
 3. one summary row per (key, bucket) carries the bucket's aggregate, and a
    window over these few rows per key gives each bucket its carry-in;
 4. the carry-in is joined back on (key, bucket).
 
-The bucket count is capped, so the summaries are bounded by
-``max_buckets`` per key and, when there is no key, small enough to
-broadcast.
+The number of buckets grows with the rows, so their size stays bounded.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,40 +26,23 @@ from vocalytics.sources.tables import cut_lineage
 
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 4096
+
+
+def _in_ranges(df: DataFrame, order: list[Column | str], rows_per_bucket: int) -> DataFrame:
+    # One more than needed, so that small inputs take the same steps as large ones.
+    return df.repartitionByRange(df.count() // rows_per_bucket + 2, *order)
 
 
 def range_buckets(
-    df: DataFrame,
-    value: Column,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    name: str = BUCKET,
-) -> tuple[DataFrame, int]:
-    """Adds ``name``: a bucket number that never decreases as ``value`` grows.
-
-    Boundaries are approximate quantiles of ``value``, so buckets hold
-    similar row counts however sparse or clustered the values are. One
-    aggregate job reads the row count and a grid of ``max_buckets``
-    quantiles; ``ceil(rows / rows_per_bucket)`` buckets are kept. Rows
-    with a null value get a null bucket.
+    df: DataFrame, order: list[Column | str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Adds ``_bucket``: a number that never decreases along ``order``.
+
+    Buckets hold about ``rows_per_bucket`` rows; rows with equal ``order``
+    share one. ``df`` is read three times. The result is stored, as the bounds
+    of the ranges come from a sample and could differ if computed again.
     """
-    v = value.cast("double")
-    grid = [i / max_buckets for i in range(1, max_buckets)]
-    stats = df.agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, grid, 4 * max_buckets).alias("q"),
-    ).first()
-    n = stats["n"]
-    k = min(max_buckets, max(1, -(-n // rows_per_bucket))) if n else 1
-    if k == 1 or not stats["q"]:
-        return df.withColumn(name, F.when(v.isNotNull(), F.lit(0).cast("long"))), 1
-    step = max_buckets / k
-    picks = sorted({stats["q"][int(round(i * step)) - 1] for i in range(1, k)})
-    splits = [float("-inf")] + picks + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_bucket_value", outputCol=name, handleInvalid="keep")
-    out = bucketizer.transform(df.withColumn("_bucket_value", v)).drop("_bucket_value")
-    return out.withColumn(name, F.when(v.isNotNull(), F.col(name).cast("long"))), len(splits) - 1
+    return cut_lineage(_in_ranges(df, order, rows_per_bucket).withColumn(BUCKET, F.spark_partition_id()))
 
 
 def prefix_max(
@@ -97,9 +78,6 @@ def prefix_max(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         *[agg(f"_s_{n}").over(wc).alias(f"_c_{n}") for n in values],
     )
-    if not partition_cols:
-        # One row per bucket, at most max_buckets rows: safe to broadcast.
-        carry = F.broadcast(carry)
     cond = reduce(
         lambda a, b: a & b, [in_bucket[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys]
     )
@@ -119,36 +97,31 @@ def prefix_max(
 
 def dense_number(
     df: DataFrame,
-    order_cols: list[Column | str],
-    order_value: Column,
+    order: list[Column | str],
     out: str,
     start: int = 1,
     step: int = 1,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
     materialize: bool = True,
 ) -> DataFrame:
-    """Numbers all rows ``start, start + step, ...`` in ``order_cols`` order,
-    with no gaps and no single-partition window.
-
-    ``order_value`` is an integral expression that never decreases along
-    ``order_cols`` (usually the first order column). Rows are numbered
-    within range buckets of it, and each bucket adds the row count of the
-    buckets before it, taken from a bucket-count table of at most
-    ``max_buckets`` rows that is broadcast. The input is read three times
-    (boundaries, numbering, counts), so unless ``materialize`` is false it
-    is checkpointed first rather than recomputed.
+    """Numbers all rows ``start, start + step, ...`` along ``order``, with no
+    gaps and no single-partition window.
+
+    Rows are sorted within ranges and stored with their place there. A table
+    with one row per range adds the rows of the ranges before. The input is
+    read three times, so unless ``materialize`` is false it is checkpointed
+    first rather than recomputed.
     """
     if materialize:
         df = cut_lineage(df)
-    b, _ = range_buckets(df, order_value, rows_per_bucket, max_buckets)
-    w = Window.partitionBy(BUCKET).orderBy(*order_cols)
-    numbered = b.withColumn("_rn", F.row_number().over(w))
-    counts = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    wo = Window.partitionBy(F.lit(0)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col(BUCKET).alias("_ob"), F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off")
+    ranges = _in_ranges(df, order, rows_per_bucket).sortWithinPartitions(*order)
+    placed = cut_lineage(
+        ranges.withColumns({BUCKET: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    # Places rise by one within a range, from a first one that differs by range.
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")).select(
+        BUCKET, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset")
     )
-    joined = numbered.join(F.broadcast(offsets), numbered[BUCKET].eqNullSafe(offsets["_ob"]))
-    seq = F.lit(start) + F.lit(step) * (F.col("_off") + F.col("_rn") - F.lit(1))
-    return joined.withColumn(out, seq.cast("long")).drop("_rn", "_ob", "_off", BUCKET)
+    number = F.lit(start) + F.lit(step) * (F.col("_offset") + F.col("_place"))
+    return placed.join(offsets, BUCKET).withColumn(out, number.cast("long")).drop(BUCKET, "_place", "_offset")

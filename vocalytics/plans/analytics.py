@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocalytics.functions.text import collapse_ws, is_failure, is_success, normalize_text, ntz_literal, trim_lower
-from vocalytics.functions.times import wall_clock_micros
 from vocalytics.operators.scan import DEFAULT_ROWS_PER_BUCKET, prefix_max, range_buckets
 from vocalytics.sources.tables import cut_lineage, read_raw
 
@@ -264,7 +263,7 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     return u.join(groups, "email_norm").select("email_norm", "user_id", "group_size")
 
 
-def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component.
 
     Label propagation with pointer jumping over an undirected edge list
@@ -276,9 +275,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     labels = cut_lineage(
         e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
     )
-    rounds = 0
     while True:
-        rounds += 1
         # Each node takes the smallest label among itself and its neighbours ...
         nb = e.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("nb_label")
@@ -295,7 +292,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jump
-        if not changed or (max_rounds is not None and rounds >= max_rounds):
+        if not changed:
             return labels
 
 
@@ -355,11 +352,12 @@ def command_sequences(commands: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     """
     c = distinct_commands(commands).where(F.col("command_ts").isNotNull() & F.col("command_text").isNotNull())
     c = cut_lineage(c.select("user_id", "command_id", "command_ts", normalize_text("command_text").alias("t")))
-    c, _ = range_buckets(c, wall_clock_micros("command_ts"), rows_per_bucket)
+    order = ["command_ts", "command_id"]
+    c = range_buckets(c, order, rows_per_bucket)
     c = prefix_max(
         c,
         ["user_id"],
-        [F.col("command_ts"), F.col("command_id")],
+        order,
         {"_prev": F.struct("command_ts", "command_id", "t")},
         inclusive=False,
     )

@@ -91,7 +91,7 @@ def command_failure_model(commands: DataFrame, model_path: str) -> DataFrame:
 def _index(df: DataFrame, column: str, out: str) -> DataFrame:
     """Dense 0-based integer ids for the distinct values of ``column``."""
     ids = df.select(column).distinct()
-    return dense_number(ids, [F.col(column)], F.col(column), out, 0, 1).select(
+    return dense_number(ids, [column], out, 0, 1).select(
         column, F.col(out).cast("int").alias(out)
     )
 

@@ -63,7 +63,6 @@ def touch_devices(
             ntz_literal(now).alias("change_timestamp"),
         ),
         [F.col("device_id")],
-        F.col("device_id"),
         "audit_id",
         next_audit_id,
     ).select(*DEVICE_USAGE_AUDIT.column_names)

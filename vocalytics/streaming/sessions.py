@@ -29,8 +29,8 @@ def merge_intervals(
     start_us = wall_clock_micros("start")
     end_us = wall_clock_micros("end")
     x = cut_lineage(intervals.select("user_id", "start", "end", "n", start_us.alias("_s"), end_us.alias("_e")))
-    x, _ = range_buckets(x, F.col("_s"), rows_per_bucket)
-    order = [F.col("_s"), F.col("_e")]
+    order = ["_s", "_e"]
+    x = range_buckets(x, order, rows_per_bucket)
     x = prefix_max(x, ["user_id"], order, {"_prev_end": F.col("_e")}, inclusive=False)
     x = x.withColumn(
         "_open", F.when(F.col("_prev_end").isNull() | (F.col("_s") > F.col("_prev_end") + F.lit(micros)), F.col("_s"))
