@@ -145,6 +145,25 @@ def test_require_valid_refuses_a_bad_batch(spark, folder):
         checks.require_valid(tables)
 
 
+def test_batch_is_committed_whole_or_not_at_all(spark, folder):
+    from vocalytics.sources.tables import TableStore, new_folder
+
+    store = TableStore(spark, new_folder(spark, "test_batches"))
+    raw = {s.name: read_raw(spark, folder, s.name) for s in LOAD_ORDER}
+    assert not checks.commit_batch(raw, store).isEmpty()
+    assert store.current() is None
+    # One account made up for the test, and no other rows.
+    valid = {n: t.limit(0) for n, t in raw.items()}
+    valid["users"] = spark.createDataFrame([(1, "Ann", "ann@x", None, None, None)], raw["users"].schema)
+    assert checks.commit_batch(valid, store).isEmpty()
+    first = store.current()
+    assert store.read("users").count() == 1
+    assert not checks.commit_batch(raw, store).isEmpty()
+    assert store.current() == first
+    assert checks.commit_batch(valid, store).isEmpty()
+    assert store.current() not in (None, first)
+
+
 def test_length_report(spark, folder):
     got = {(r["table_name"], r["column_name"]): r for r in spark_rows(checks.run_length_report(spark, folder))}
     assert len(got) == 12

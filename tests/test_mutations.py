@@ -115,5 +115,7 @@ def test_delete_all_counts(spark, folder):
     users = {r["user_id"] for r in rows(folder, "users")}
     orphan_devices = [r for r in rows(folder, "devices") if r["user_id"] not in users]
     assert report["devices"]["rows_after"] == len(orphan_devices)
-    counter = spark.read.parquet(f"{out}/key_counters.parquet").first()
-    assert counter["next_id"] == max(users) + 1
+    counters = dict(spark.read.parquet(f"{out}/key_counters.parquet").collect())
+    keys = {"users": "user_id", "skills": "skill_id", "devices": "device_id", "voice_commands": "command_id"}
+    for table, key in (keys | {"interactions": "interaction_id"}).items():
+        assert counters[table] == max(r[key] for r in rows(folder, table) if r[key] is not None) + 1

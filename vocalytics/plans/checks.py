@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vocalytics.operators import constraints as C
 from vocalytics.schema import LOAD_ORDER, SPECS, TableSpec
-from vocalytics.sources.tables import read_raw
+from vocalytics.sources.tables import TableStore, new_folder, read_raw, write_table
 
 ENTITY_TABLES = ("users", "skills", "devices", "voice_commands", "interactions")
 LINK_TABLES = ("user_skills", "device_commands", "skill_usage")
@@ -123,6 +123,22 @@ def require_valid(tables: dict[str, DataFrame], specs=LOAD_ORDER) -> None:
         raise InvalidBatch(f"batch breaks {v.count()} constraint(s)")
 
 
+def commit_batch(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Makes ``tables`` the current version of ``store`` if they break no
+    declared constraint, else leaves the store as it is.
+
+    Returns the violations, which are kept in the folder of the version
+    either way.
+    """
+    version = store.new_version()
+    violations = write_table(batch_violations(tables), store.path("violations", version))
+    if violations.isEmpty():
+        for name, table in tables.items():
+            write_table(table, store.path(name, version))
+        store.switch_to(version)
+    return violations
+
+
 def append_checked(tables: dict[str, DataFrame], table: str, batch: DataFrame, path: str) -> DataFrame:
     """Appends ``batch`` to the stored ``table`` at ``path`` all or nothing.
 
@@ -204,7 +220,8 @@ def run_length_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_batch_violations(spark: SparkSession, root: str) -> DataFrame:
-    return batch_violations(_tables(spark, root, [s.name for s in LOAD_ORDER]))
+    tables = _tables(spark, root, [s.name for s in LOAD_ORDER])
+    return commit_batch(tables, TableStore(spark, new_folder(spark, "batches")))
 
 
 def _duplicate_key_sql(tables, key_cols) -> str:

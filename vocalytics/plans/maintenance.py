@@ -101,17 +101,25 @@ def retire_skills(tables: dict[str, DataFrame], where: Column, out: str) -> Data
     return deleted.unionByName(cleared)
 
 
+def next_keys(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The next key of each table that numbers its rows: after the largest id
+    in it, and not below the start of its sequence."""
+    starts = {"interactions": 1} | SEQUENCE_START
+    last = {n: tables[n].agg(F.max(SPECS[n].primary_key[0])).first()[0] for n in starts}
+    return {n: start if last[n] is None else max(start, last[n] + 1) for n, start in starts.items()}
+
+
 def delete_all_users(tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Empties users with its referential actions firing; the user key
-    counter keeps counting after the largest id ever issued."""
+    """Empties users with its referential actions firing. The key counter of
+    every numbered table goes on after the largest id ever issued."""
     before = {n: tables[n].count() for n in tables}
-    counter = tables["users"].agg(F.max("user_id").alias("m")).first()["m"]
-    next_user_id = max(SEQUENCE_START["users"], (counter + 1) if counter is not None else 0)
+    counters = next_keys(tables)
     m = delete(tables, "users", F.lit(True), LOAD_ORDER)
     written = write_tables(m.tables, [s.name for s in LOAD_ORDER], out)
     spark = tables["users"].sparkSession
-    spark.createDataFrame([("users", next_user_id)], "table_name string, next_id bigint") \
-        .write.parquet(f"{out}/key_counters.parquet")
+    spark.createDataFrame(list(counters.items()), "table_name string, next_id bigint").write.parquet(
+        table_path(out, "key_counters")
+    )
     rows = [(n, before[n], written[n].count()) for n in [s.name for s in LOAD_ORDER]]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 

@@ -8,7 +8,6 @@ switch to it afterwards (``TableStore``).
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
 
@@ -72,10 +71,11 @@ def empty_table(spark: SparkSession, table: TableSpec | str) -> DataFrame:
 class TableStore:
     """A set of tables under one root folder, switched atomically.
 
-    Tables of a version live in ``<root>/<version>/<table>.parquet``; the
-    file ``<root>/CURRENT`` names the version readers use. A writer fills
-    a ``new_version`` completely and only then calls ``switch_to``, so
-    readers never see a half-written set.
+    Tables of a version live in ``<root>/<version>/<table>.parquet``. The
+    files ``<root>/switches/<n>`` are named 1, 2, ... and never replaced; the
+    last one names the version readers use. A writer fills a ``new_version``
+    completely and only then calls ``switch_to``, so readers never see a
+    half-written set or none.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -85,18 +85,22 @@ class TableStore:
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(conf), jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/switches")
+        return path.getFileSystem(conf), jvm, path
+
+    def _last_switch(self) -> int:
+        fs, _, folder = self._fs()
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(n) for n in names if n.isdigit()), default=0)
 
     def current(self) -> str | None:
-        fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/CURRENT")
-        if not fs.exists(p):
+        last = self._last_switch()
+        if not last:
             return None
-        stream = fs.open(p)
+        fs, jvm, folder = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, str(last)))
         try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())["version"]
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
 
@@ -112,21 +116,21 @@ class TableStore:
         return uuid.uuid4().hex
 
     def switch_to(self, version: str) -> None:
-        """Points readers at ``version``; call once all its tables are written."""
-        self._write_pointer({"version": version})
-
-    def _write_pointer(self, payload: dict) -> None:
-        fs, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/CURRENT.{uuid.uuid4().hex}")
-        out = fs.create(tmp, False)
+        """Points readers at ``version``; call once all its tables are written.
+
+        Of two writers that switch at once, one fails and may try again.
+        """
+        number = self._last_switch() + 1
+        fs, jvm, folder = self._fs()
+        written = jvm.org.apache.hadoop.fs.Path(folder, f"{version}.new")
+        out = fs.create(written, False)
         try:
-            out.write(bytearray(json.dumps(payload).encode("utf-8")))
+            out.write(bytearray(version.encode("utf-8")))
         finally:
             out.close()
-        dst = jvm.org.apache.hadoop.fs.Path(f"{self.root}/CURRENT")
-        if fs.exists(dst):
-            fs.delete(dst, False)
-        fs.rename(tmp, dst)
+        target = jvm.org.apache.hadoop.fs.Path(folder, str(number))
+        if fs.exists(target) or not fs.rename(written, target):
+            raise RuntimeError(f"another writer made switch {number} of {self.root}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -218,6 +218,10 @@ class BucketedTable:
                 empty = f"{folder}/_empty_{b}"
                 self._empty().write.mode("overwrite").parquet(empty)
                 manifest[b] = empty
+        dst = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/{batch_id}.json")
+        if fs.exists(dst):
+            # A batch that runs again touches the same buckets.
+            return
         tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/.{batch_id}.{uuid.uuid4().hex}")
         out = fs.create(tmp, True)
         try:
@@ -225,7 +229,4 @@ class BucketedTable:
             out.write(bytearray(json.dumps(stored).encode("utf-8")))
         finally:
             out.close()
-        dst = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/{batch_id}.json")
-        if fs.exists(dst):
-            fs.delete(dst, False)
         fs.rename(tmp, dst)
