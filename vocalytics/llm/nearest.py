@@ -5,14 +5,16 @@ fitted to a bounded sample, and then every vector is filed under its leaf in eac
 tree. A query walks all trees through one priority queue, so it opens the leaves
 that lie nearest over the whole forest, and its candidates are ranked by their
 exact distance.
+
+Vectors never move to queries: a bounded block of queries goes to every part of
+the index, which keeps the nearest of its own candidates for each of them.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ TREES, LEAF_ROWS = 32, 64
 #: Leaves that a query opens over the whole forest. Vectors spread evenly over
 #: 64 dimensions need that many for nine of ten true neighbours.
 OPENED = 400
+#: Queries that go to every part of the index at a time, and those compared at once.
+BLOCK_QUERIES, TILE_QUERIES = 10_000, 256
+_SAMPLE_STEPS = 1 << 40
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass
@@ -104,8 +110,64 @@ def grow_forest(sample: np.ndarray, trees: int = TREES, leaf_rows: int = LEAF_RO
     return Forest(np.array(planes), np.array(middles), np.array(children), roots)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return np.array(vectors.to_pylist(), np.float64).reshape(len(vectors), -1)
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+class Queries:
+    """A block of queries with the leaves that each has opened."""
+
+    def __init__(self, asked: pa.Table, width: int, nodes: int, k: int):
+        self.ids = asked["query_id"].to_numpy()
+        self.vectors = _matrix(asked["v"], width).astype(np.float64)
+        opened = asked["opened"].combine_chunks()
+        self.opened, self.ends = opened.flatten().to_numpy(), np.cumsum([0, *opened.value_lengths().to_pylist()])
+        self.nodes, self.k = nodes, k
+
+    def nearest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``k`` nearest candidates of each query among all ``batches``."""
+        place, score, vec_id = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch["vec_id"].to_numpy()
+            vectors = _matrix(batch["v"], self.vectors.shape[1]).astype(np.float64)
+            leaves = _matrix(batch["leaves"], len(batch["leaves"][0]))
+            near = [self._near(first, ids, vectors, leaves) for first in range(0, len(self.ids), TILE_QUERIES)]
+            place, score, vec_id = (np.concatenate(c) for c in zip((place, score, vec_id), *near, strict=True))
+            order = np.lexsort((vec_id, score, place))
+            place, score, vec_id = place[order], score[order], vec_id[order]
+            best = np.arange(len(place)) - np.searchsorted(place, place) < self.k
+            place, score, vec_id = place[best], score[best], vec_id[best]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(self.ids[place]), pa.array(vec_id), pa.array(score)], names=["query_id", "vec_id", "score"]
+        )
+
+    def _near(
+        self, first: int, ids: np.ndarray, vectors: np.ndarray, leaves: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places, distances and ids of all that may be among the ``k`` nearest."""
+        last = min(first + TILE_QUERIES, len(self.ids))
+        queries = self.vectors[first:last]
+        opened = np.zeros((self.nodes, last - first), bool)
+        opened[self.opened[self.ends[first] : self.ends[last]], np.repeat(np.arange(last - first), np.diff(self.ends[first : last + 1]))] = True
+        candidate = opened[leaves[:, 0]]
+        for tree in range(1, leaves.shape[1]):
+            candidate |= opened[leaves[:, tree]]
+        candidate &= ids[:, None] != self.ids[first:last]
+        with np.errstate(over="ignore", invalid="ignore"):
+            # Never above the true square, so that rounding loses no neighbour.
+            squares = (queries**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)
+            least = np.where(candidate.T, squares * (1 - 1e-12) - 2 * (queries @ vectors.T), np.inf)
+            k = min(self.k, len(ids))
+            some = np.argpartition(least, k - 1, axis=1)[:, :k]
+            far = ((queries[:, None] - vectors[some]) ** 2).sum(axis=2).max(axis=1)
+            q, v = np.nonzero(candidate.T & ~(least > far[:, None]))
+            parts = [slice(at, at + 50_000) for at in range(0, len(q), 50_000)]
+            scores = [np.sqrt(((queries[q[p]] - vectors[v[p]]) ** 2).sum(axis=1)) for p in parts]
+        return q + first, np.concatenate([np.empty(0), *scores]), ids[v]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -115,58 +177,43 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     ``vec_id`` and ``score``, the Euclidean distance in double precision; ties go to
     the smaller id, and a row with the query's own id is no neighbour. Vectors that
     are null or zero, or hold a null or non-finite component, take no part, and
-    neither do those whose length is not the most frequent one. Of equal vectors
-    only the first ``k + 1`` ids can be among the nearest, so the index holds no
-    more of them, and equal queries are searched once. Repeated rows count once.
-    Other columns are ignored.
+    neither do those whose length is not the most frequent one. Repeated rows
+    count once. Other columns are ignored.
     """
     spark = vectors.sparkSession
     usable = _usable(vectors)
     widths = usable.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if widths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.where(F.size("v") == widths["width"])
-    copies = Window.partitionBy("v").orderBy("vec_id")
-    usable = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    # The smallest id stands for its copies in the index.
-    index = write_table(
-        usable.withColumn("first_id", F.min("vec_id").over(copies.rowsBetween(Window.unboundedPreceding, 0))),
-        new_folder(spark, "vectors"),
+    width, rows = widths["width"], widths["count"]
+    usable = usable.where(F.size("v") == width)
+    share = int(min(1.0, SAMPLE_ROWS / rows) * _SAMPLE_STEPS)
+    drawn = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(_SAMPLE_STEPS)) < share).select("v").limit(2 * SAMPLE_ROWS)
+    forest = grow_forest(np.unique(_matrix(drawn.toArrow()["v"], width).astype(np.float64), axis=0))
+    file = F.arrow_udf(
+        lambda v: pa.array(list(forest.leaves(_matrix(v, width).astype(np.float64)).astype(np.int32)), pa.list_(pa.int32())),
+        "array<int>",
     )
-    firsts = index.where("copy = 1")
-    share = min(1.0, SAMPLE_ROWS / max(1, firsts.count()))
-    drawn = firsts.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("v").limit(2 * SAMPLE_ROWS)
-    sample = np.array([r["v"] for r in drawn.toLocalIterator()], np.float64).reshape(-1, widths["width"])
-    forest = grow_forest(sample)
-    leaves = F.arrow_udf(lambda v: pa.array(list(forest.leaves(_matrix(v))), pa.list_(pa.int64())), "array<long>")
     search = F.arrow_udf(
-        lambda v: pa.array([forest.search(x, OPENED) for x in _matrix(v)], pa.list_(pa.int64())), "array<long>"
-    )
-    asked = _usable(queries).where(F.size("v") == widths["width"]).select(F.col("vec_id").alias("query_id"), "v")
-    asked = write_table(asked.withColumn("asked_id", F.min("query_id").over(Window.partitionBy("v"))), new_folder(spark, "queries"))
-    distinct = asked.where("query_id = asked_id").dropDuplicates(["asked_id"]).select("asked_id", F.col("v").alias("q"))
-    filed = firsts.select("first_id", F.explode(leaves("v")).alias("leaf"))
-    opened = distinct.select("asked_id", F.explode(search("q")).alias("leaf"))
-    candidates = opened.join(filed, "leaf").select("asked_id", "first_id").distinct()
-    # Spelled out, so that it compiles to plain arithmetic.
-    apart = reduce(add, [(F.col("q")[i] - F.col("v")[i]) * (F.col("q")[i] - F.col("v")[i]) for i in range(widths["width"])])
-    scored = (
-        candidates.join(distinct, "asked_id")
-        .join(firsts.select("first_id", "v"), "first_id")
-        .select("asked_id", "first_id", F.sqrt(apart).alias("score"))
+        lambda v: pa.array([forest.search(x, OPENED) for x in _matrix(v, width).astype(np.float64)], pa.list_(pa.int32())),
+        "array<int>",
     )
-    best = Window.partitionBy("asked_id").orderBy("score", "first_id")
-    # One more than k, as the query's own vector may be among them.
-    near = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place")
-    named = near.join(index.select("first_id", "vec_id"), "first_id").join(asked.select("asked_id", "query_id"), "asked_id")
+    index = write_table(usable.distinct().withColumn("leaves", file("v")), new_folder(spark, "vectors"))
+    asked = _usable(queries).where(F.size("v") == width).distinct().withColumnRenamed("vec_id", "query_id")
+    asked = write_table(asked.withColumn("opened", search("v")), new_folder(spark, "queries"))
+    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
+    found = new_folder(spark, "neighbours")
     ranks = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = named.where("vec_id <> query_id").withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    for block in range(blocks):
+        own = Queries(
+            asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow(), width, len(forest.planes), k
+        )
+        near = index.mapInArrow(own.nearest, _FOUND).withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
+        ranked = write_table(near.select("query_id", "rank", "vec_id", "score"), found, mode="append")
+    return ranked
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("embedding").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    # Adding zero makes equal vectors of those that differ in the sign of a zero.
-    plain = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))
-    rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), plain.alias("v"))
-    return rows.where(finite & F.exists("v", lambda x: x != 0)).distinct()
+    return rows.where(finite & F.exists("v", lambda x: x != 0))
