@@ -1,7 +1,7 @@
 """Usage analytics over commands, devices, interactions and skills.
 
 Raw feeds repeat rows; every job states how it counts them (usually one
-row per id, with ``dropDuplicates`` on the id) and aggregates each table
+row per id, from the distinct rows of the columns it needs) and aggregates each table
 by its key before joining, so joins shuffle one row per key rather than
 every event of a busy user or skill.
 """
@@ -18,13 +18,15 @@ from vocalytics.operators.scan import DEFAULT_ROWS_PER_BUCKET, prefix_max, range
 from vocalytics.sources.tables import cut_lineage, read_raw
 
 
-def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per command_id (the copies of a command are identical)."""
-    return commands.dropDuplicates(["command_id"])
+def distinct_commands(commands: DataFrame, *columns: str) -> DataFrame:
+    """One row per command, with its id and ``columns``. The copies of a command
+    are identical, so plain distinct rows do, which need no sort."""
+    return commands.select("command_id", *columns).distinct()
 
 
-def distinct_interactions(interactions: DataFrame) -> DataFrame:
-    return interactions.dropDuplicates(["interaction_id"])
+def distinct_interactions(interactions: DataFrame, *columns: str) -> DataFrame:
+    """As ``distinct_commands``, for interactions."""
+    return interactions.select("interaction_id", *columns).distinct()
 
 
 def rank_by_count(counts: DataFrame, count_col: str, k: int, rank_col: str = "rank") -> DataFrame:
@@ -45,7 +47,7 @@ def rank_by_count(counts: DataFrame, count_col: str, k: int, rank_col: str = "ra
 
 def popular_commands(commands: DataFrame, k: int = 100) -> DataFrame:
     """Most used normalized command texts, with distinct speakers."""
-    c = distinct_commands(commands).where(F.col("command_text").isNotNull())
+    c = distinct_commands(commands, "command_text", "user_id").where(F.col("command_text").isNotNull())
     counts = c.groupBy(normalize_text("command_text").alias("command_text_norm")).agg(
         F.count(F.lit(1)).alias("commands"), F.countDistinct("user_id").alias("speakers")
     )
@@ -58,7 +60,7 @@ def popular_commands_by_device_model(
     """Command usage per device model through the device-command link."""
     links = device_commands.distinct()
     d = devices.select("device_id", "device_model").dropDuplicates(["device_id"])
-    c = distinct_commands(commands).where(F.col("command_text").isNotNull()).select(
+    c = distinct_commands(commands, "command_text").where(F.col("command_text").isNotNull()).select(
         "command_id", normalize_text("command_text").alias("command_text_norm")
     )
     return (
@@ -74,7 +76,7 @@ def popular_commands_by_device_model(
 
 def command_success_rate(commands: DataFrame) -> DataFrame:
     """Monthly success and failure rates per voice profile."""
-    c = distinct_commands(commands).where(F.col("command_ts").isNotNull())
+    c = distinct_commands(commands, "command_ts", "voice_profile", "success_status").where(F.col("command_ts").isNotNull())
     return (
         c.groupBy(F.date_format("command_ts", "yyyy-MM").alias("month"), "voice_profile")
         .agg(
@@ -88,7 +90,7 @@ def command_success_rate(commands: DataFrame) -> DataFrame:
 
 def daily_active_users(commands: DataFrame) -> DataFrame:
     """Distinct speakers and commands per calendar day."""
-    c = distinct_commands(commands).where(F.col("command_ts").isNotNull())
+    c = distinct_commands(commands, "command_ts", "user_id").where(F.col("command_ts").isNotNull())
     return c.groupBy(F.to_date("command_ts").alias("activity_date")).agg(
         F.countDistinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("commands")
     )
@@ -103,12 +105,12 @@ def user_engagement_summary(
 ) -> DataFrame:
     """One profile row per account; each source is aggregated per user first."""
     dev = devices.groupBy("user_id").agg(F.count(F.lit(1)).alias("devices"))
-    cmd = distinct_commands(commands).groupBy("user_id").agg(
+    cmd = distinct_commands(commands, "user_id", "command_ts").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("commands"),
         F.min("command_ts").alias("first_command_ts"),
         F.max("command_ts").alias("last_command_ts"),
     )
-    inter = distinct_interactions(interactions).groupBy("user_id").agg(
+    inter = distinct_interactions(interactions, "user_id", "duration").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("interactions"), F.sum("duration").alias("total_duration")
     )
     sk = user_skills.groupBy("user_id").agg(F.countDistinct("skill_id").alias("skills_enabled"))
@@ -133,7 +135,7 @@ def skill_usage_summary(
     skills: DataFrame, interactions: DataFrame, user_skills: DataFrame, skill_usage: DataFrame
 ) -> DataFrame:
     """Per skill: interactions, time spent, users enabling it, usage frequency."""
-    inter = distinct_interactions(interactions).where(F.col("skill_id").isNotNull()).groupBy("skill_id").agg(
+    inter = distinct_interactions(interactions, "skill_id", "duration").where("skill_id is not null").groupBy("skill_id").agg(
         F.count(F.lit(1)).alias("interactions"), F.sum("duration").alias("total_duration")
     )
     en = user_skills.groupBy("skill_id").agg(F.countDistinct("user_id").alias("users_enabled"))
@@ -213,7 +215,7 @@ def retention_cohorts(users: DataFrame, commands: DataFrame) -> DataFrame:
 
 def interaction_duration_by_category(interactions: DataFrame, skills: DataFrame) -> DataFrame:
     """Interaction counts and durations per normalized skill category."""
-    i = distinct_interactions(interactions).select("skill_id", "duration")
+    i = distinct_interactions(interactions, "skill_id", "duration")
     s = skills.select("skill_id", trim_lower("skill_category").alias("skill_category_norm")).dropDuplicates(
         ["skill_id"]
     )
@@ -228,7 +230,7 @@ def device_interaction_time(devices: DataFrame, device_commands: DataFrame, inte
     """Time spent per device through its linked commands' interactions."""
     links = device_commands.select("device_id", "command_id").distinct()
     linked = links.groupBy("device_id").agg(F.count(F.lit(1)).alias("linked_commands"))
-    i = distinct_interactions(interactions).select("interaction_id", "command_id", "duration")
+    i = distinct_interactions(interactions, "command_id", "duration")
     per = links.join(i, "command_id").groupBy("device_id").agg(
         F.count(F.lit(1)).alias("interactions"), F.sum("duration").alias("total_duration")
     )
@@ -326,7 +328,7 @@ def cross_user_links(
     interactions: DataFrame, commands: DataFrame, device_commands: DataFrame, devices: DataFrame
 ) -> DataFrame:
     """Link rows whose two parents belong to different users."""
-    speaker = distinct_commands(commands).select("command_id", F.col("user_id").alias("user_b"))
+    speaker = distinct_commands(commands, "user_id").withColumnRenamed("user_id", "user_b")
     inter = interactions.select("interaction_id", "command_id", F.col("user_id").alias("user_a")).distinct()
     a = inter.join(speaker, "command_id").where(F.col("user_a") != F.col("user_b")).select(
         F.lit("interaction").alias("kind"), F.col("interaction_id").alias("id1"), F.col("command_id").alias("id2"),
@@ -350,7 +352,8 @@ def command_sequences(commands: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     The previous command comes from a bucketed scan over time, so a
     speaker issuing a tenth of all commands is spread over many tasks.
     """
-    c = distinct_commands(commands).where(F.col("command_ts").isNotNull() & F.col("command_text").isNotNull())
+    c = distinct_commands(commands, "user_id", "command_ts", "command_text")
+    c = c.where(F.col("command_ts").isNotNull() & F.col("command_text").isNotNull())
     c = cut_lineage(c.select("user_id", "command_id", "command_ts", normalize_text("command_text").alias("t")))
     order = ["command_ts", "command_id"]
     c = range_buckets(c, order, rows_per_bucket)
@@ -378,7 +381,7 @@ def command_latency_by_model(
     """
     links = device_commands.select("device_id", "command_id").distinct()
     d = devices.select("device_id", "device_model").dropDuplicates(["device_id"])
-    c = distinct_commands(commands).select("command_id", "response_time", "success_status")
+    c = distinct_commands(commands, "response_time", "success_status")
     per_model = links.join(d, "device_id").join(c, "command_id").select(
         "device_model", "command_id", "response_time", "success_status"
     ).dropDuplicates(["device_model", "command_id"])

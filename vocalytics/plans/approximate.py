@@ -26,7 +26,7 @@ def approx_distinct_speakers(commands: DataFrame, rsd: float = 0.01) -> DataFram
 def response_time_quantiles(commands: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 response time per voice profile; each
     reported value occurs in its group (rank error about 1/accuracy)."""
-    c = distinct_commands(commands).where(F.col("response_time").isNotNull())
+    c = distinct_commands(commands, "response_time", "voice_profile").where(F.col("response_time").isNotNull())
     q = F.percentile_approx("response_time", [0.5, 0.9, 0.99], accuracy)
     return c.groupBy("voice_profile").agg(F.count(F.lit(1)).alias("commands"), q.alias("_q")).select(
         "voice_profile",
@@ -44,7 +44,7 @@ def heavy_commands(commands: DataFrame, share: float = 0.01) -> DataFrame:
     per distinct text and partition; the counts returned are exact, which
     is inside any stated error.
     """
-    c = distinct_commands(commands).where(F.col("command_text").isNotNull())
+    c = distinct_commands(commands, "command_text").where(F.col("command_text").isNotNull())
     counts = c.groupBy(normalize_text("command_text").alias("command_text_norm")).agg(
         F.count(F.lit(1)).alias("approx_commands")
     )
@@ -65,12 +65,10 @@ def stratified_sample(commands: DataFrame, fraction: float = 0.01, seed: int = 4
     The draw is a hash of the command id and seed, so the same seed gives
     the same sample however the data is partitioned or re-read.
     """
-    c = distinct_commands(commands)
+    columns = ["command_text", "command_ts", "response_time", "success_status", "voice_profile", "user_id"]
+    c = distinct_commands(commands, *columns)
     u = F.pmod(F.xxhash64(F.col("command_id"), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return c.where(u < F.lit(fraction)).select(
-        "command_id", "command_text", "command_ts", "response_time", "success_status", "voice_profile", "user_id",
-        stratum(F.col("success_status")).alias("stratum"),
-    )
+    return c.where(u < F.lit(fraction)).withColumn("stratum", stratum(F.col("success_status")))
 
 
 def run_approx_distinct_speakers(spark: SparkSession, root: str) -> DataFrame:

@@ -6,43 +6,52 @@ distributed, and every model is saved beside its output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    HashingTF,
-    Interaction,
-    OneHotEncoder,
-    StandardScaler,
-    StringIndexer,
-    VectorAssembler,
-)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocalytics.functions.text import normalize_text, status_label, trim_lower
 from vocalytics.operators.scan import dense_number
 from vocalytics.plans.analytics import distinct_commands, distinct_interactions
-from vocalytics.sources.tables import new_folder, read_raw
+from vocalytics.sources.tables import cut_lineage, new_folder, read_raw
+
+
+#: Voice profiles are free text, so they are hashed to so many places.
+PROFILE_PLACES = 32
+FAILURE_COLUMNS = ("command_text", "command_ts", "response_time", "success_status", "voice_profile")
 
 
 def failure_features(commands: DataFrame) -> DataFrame:
     """Model inputs of a command; the status itself is never a feature."""
     rt = F.col("response_time")
+    log_rt = F.log1p(F.greatest(F.coalesce(rt, F.lit(0)), F.lit(0)).cast("double"))
+    profile = F.pmod(F.xxhash64(F.coalesce(trim_lower("voice_profile"), F.lit("<none>"))), F.lit(PROFILE_PLACES))
+
+    def at_profile(value: Column) -> Column:
+        places = [F.when(profile == i, value).otherwise(0.0) for i in range(PROFILE_PLACES)]
+        return array_to_vector(F.array(*places))
+
     return commands.select(
         "command_id",
         F.when(status_label("success_status") == "failure", 1.0)
         .when(status_label("success_status") == "success", 0.0)
         .alias("label"),
-        F.log1p(F.greatest(F.coalesce(rt, F.lit(0)), F.lit(0)).cast("double")).alias("log_rt"),
-        F.pow(F.log1p(F.greatest(F.coalesce(rt, F.lit(0)), F.lit(0)).cast("double")), 2).alias("log_rt_sq"),
+        log_rt.alias("log_rt"),
+        F.pow(log_rt, 2).alias("log_rt_sq"),
         F.coalesce((rt <= 0).cast("double"), F.lit(0.0)).alias("rt_nonpositive"),
         rt.isNull().cast("double").alias("rt_missing"),
         F.coalesce(F.hour("command_ts"), F.lit(-1)).cast("double").alias("hour"),
         F.coalesce(F.dayofweek("command_ts"), F.lit(0)).cast("double").alias("dow"),
-        F.coalesce(trim_lower("voice_profile"), F.lit("<none>")).alias("profile"),
+        at_profile(F.lit(1.0)).alias("profile_vec"),
+        # Slow responses fail more often on some profiles than others.
+        at_profile(log_rt).alias("profile_rt"),
         F.split(F.coalesce(normalize_text("command_text"), F.lit("")), " ").alias("tokens"),
     )
 
@@ -50,11 +59,7 @@ def failure_features(commands: DataFrame) -> DataFrame:
 def failure_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="profile", outputCol="profile_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["profile_ix"], outputCols=["profile_vec"], handleInvalid="keep"),
             HashingTF(inputCol="tokens", outputCol="text_vec", numFeatures=1 << 12),
-            # Slow responses fail more often on some profiles than others.
-            Interaction(inputCols=["profile_vec", "log_rt"], outputCol="profile_rt"),
             VectorAssembler(
                 inputCols=[
                     "log_rt", "log_rt_sq", "rt_nonpositive", "rt_missing", "hour", "dow",
@@ -69,14 +74,14 @@ def failure_pipeline() -> Pipeline:
 
 def train_failure_model(commands: DataFrame, holdout_mod: int = 5) -> PipelineModel:
     """Fits on labeled commands whose id is not a multiple of ``holdout_mod``."""
-    f = failure_features(distinct_commands(commands))
+    f = failure_features(distinct_commands(commands, *FAILURE_COLUMNS))
     train = f.where(F.col("label").isNotNull() & (F.col("command_id") % holdout_mod != 0))
     return failure_pipeline().fit(train)
 
 
 def score_failures(model: PipelineModel, commands: DataFrame) -> DataFrame:
     """Failure probability of every distinct command."""
-    scored = model.transform(failure_features(distinct_commands(commands)))
+    scored = model.transform(failure_features(distinct_commands(commands, *FAILURE_COLUMNS)))
     return scored.select(
         "command_id", vector_to_array("probability")[1].cast("double").alias("failure_probability")
     )
@@ -104,7 +109,6 @@ def skill_recommendations(
     k: int = 10,
     rank: int = 16,
     seed: int = 7,
-    typical_enabled: int = 50,
 ) -> DataFrame:
     """Top ``k`` skills per user among those the user has not enabled.
 
@@ -113,7 +117,7 @@ def skill_recommendations(
     skills get dense integer ids first, as ALS needs them.
     """
     enabled = user_skills.select("user_id", "skill_id").distinct()
-    inter = distinct_interactions(interactions).select("interaction_id", "user_id", "skill_id")
+    inter = distinct_interactions(interactions, "user_id", "skill_id")
     used_direct = inter.where(F.col("skill_id").isNotNull()).select("user_id", "skill_id")
     used_extra = skill_usage.select("skill_id", "interaction_id").distinct().join(
         inter.select("interaction_id", "user_id"), "interaction_id"
@@ -134,21 +138,17 @@ def skill_recommendations(
         regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(ratings)
-    # A user needs k plus the number of skills they enabled as candidates
-    # to keep k after removing enabled ones. Most users are asked for
-    # k + typical_enabled; the few above that are asked, as a subset,
-    # for k plus the most any of them enabled. Every user gets enough.
-    per_user = enabled.groupBy("user_id").agg(F.count(F.lit(1)).alias("e")).join(users_ix, "user_id")
+    # To keep k after removing enabled skills, a user needs that many more
+    # candidates. Users are asked for in groups whose counts lie within a
+    # factor of four, so nobody gets many more than needed.
+    per_user = users_ix.join(enabled.groupBy("user_id").agg(F.count(F.lit(1)).alias("e")), "user_id", "left")
+    more = F.pow(4, F.ceil(F.log(4.0, F.greatest(F.coalesce("e", F.lit(0)), F.lit(1))))).cast("int")
+    groups = cut_lineage(per_user.select("u", more.alias("more")))
     n_skills = skills_ix.count()
-    heavy = per_user.where(F.col("e") > typical_enabled)
-    most = heavy.agg(F.max("e")).first()[0]
-    recs = model.recommendForAllUsers(min(n_skills, k + typical_enabled)).join(
-        heavy.select("u"), "u", "left_anti"
-    )
-    if most is not None:
-        recs = recs.unionByName(
-            model.recommendForUserSubset(heavy.select(F.col("u")), min(n_skills, k + int(most)))
-        )
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(groups.where(F.col("more") == n).select("u"), min(n_skills, k + n))
+        for n in sorted(r["more"] for r in groups.select("more").distinct().collect()) or [1]
+    ])
     flat = recs.select("u", F.posexplode("recommendations").alias("pos", "r")).select(
         "u", "pos", F.col("r.s").alias("s"), F.col("r.rating").alias("score")
     )
@@ -162,13 +162,13 @@ def skill_recommendations(
 def engagement_features(
     users: DataFrame, commands: DataFrame, interactions: DataFrame, devices: DataFrame
 ) -> DataFrame:
-    c = distinct_commands(commands).groupBy("user_id").agg(
+    c = distinct_commands(commands, "user_id", "response_time", "success_status", "command_ts").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("commands"),
         F.avg(F.when(F.col("response_time") > 0, F.col("response_time"))).alias("avg_rt"),
         F.avg((status_label("success_status") == "failure").cast("double")).alias("failure_rate"),
         F.countDistinct(F.to_date("command_ts")).alias("active_days"),
     )
-    i = distinct_interactions(interactions).groupBy("user_id").agg(
+    i = distinct_interactions(interactions, "user_id", "duration", "skill_id").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("interactions"),
         F.sum(F.greatest(F.coalesce("duration", F.lit(0)), F.lit(0))).alias("duration"),
         F.countDistinct("skill_id").alias("skills_used"),
