@@ -151,6 +151,18 @@ def test_repeated_passages_stay_once(spark, odd, none):
     assert without_repeated_passages(none).count() == 0
 
 
+def kept(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in without_repeated_passages(docs).orderBy("doc_id").collect()]
+
+
+def test_short_lines_between_repeated_ones_stay(spark):
+    above, below = (" ".join(words(k, 25)) + "." for k in (90, 91))
+    listed = ["\n".join(words(k, 30)) for k in (92, 93)]
+    texts = [f"{above}\n{own}\n{below}" for own in listed]
+    assert kept(spark, *texts, f"{texts[1]}\nMore.") == [texts[0], f"{listed[1]}\n", "More."]
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()]
     return sum(sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0

@@ -1,28 +1,43 @@
-"""Removes passages that repeat across documents, by hashing their sentences.
-
-Documents are cut into sentences, at line ends and after full stops, question
-and exclamation marks. Only digests of the sentences are grouped over all
-documents; the earliest place of each, by document id and position, is its
-original. Passages often start in the middle of a line, which is why sentences
-are hashed and not lines alone. A run of repeated sentences is removed if it
-has enough words, so that stock phrases stay where they are.
+"""Removes passages that repeat across documents, exact to the word.
+
+A run of ``RUN_WORDS`` words that an earlier place has in the same order is
+repeated, wherever it starts and ends. Digests of all runs would be many times
+the text, so a first pass compares samples of shorter ones, chosen by their
+content so that every run holds at least one. Only where samples repeat does the
+second pass compare every run. The earliest place of each, by document id and
+position, is its original.
+
+Shorter sentences, at line ends and after full stops, question and exclamation
+marks, are compared too: repeated ones go if they make up a passage of as many
+words with what is repeated next to them, as licence lines in a new order do.
+Whole texts are compared so that copies of any length are found.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalytics.llm import texts as T
 from vocalytics.sources.tables import new_folder, write_table
 
-#: Words in a sentence that is worth hashing, and in a run worth removing.
-SENTENCE_WORDS, RUN_WORDS = 4, 20
+#: Words in a run worth removing, and in the samples that lead to it.
+RUN_WORDS, SAMPLE_WORDS = 20, 8
+#: Shorter sentences say too little to be compared on their own.
+SENTENCE_WORDS = 4
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".?!"])
 _LINE_END = 10
-_UNITS = pa.list_(pa.struct([("unit", pa.int32()), ("digest", pa.int64())]))
+#: Characters of scripts that put no spaces between words: Thai, Lao, Tibetan,
+#: Burmese, Khmer, Chinese and Japanese. Marks stay with the letter before.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF)):
+    _UNSPACED[_first : _last + 1] = [unicodedata.category(chr(c))[0] != "M" for c in range(_first, _last + 1)]
+_PLACES = pa.list_(pa.struct([("at", pa.int32()), ("digest", pa.int64())]))
+_SAMPLES = pa.struct([("whole", pa.int64()), ("sentences", _PLACES), ("samples", pa.list_(pa.int64()))])
 _CUT = pa.struct(
     [
         ("text", pa.string()),
@@ -31,75 +46,175 @@ _CUT = pa.struct(
 )
 
 
-def _sentences(words: T.Words) -> tuple[np.ndarray, np.ndarray]:
-    """First words of all sentences, and the rows' bounds in them."""
-    n = len(words.hashes)
-    new = np.zeros(n + 1, bool)
+def _split(data: np.ndarray, offsets: np.ndarray) -> T.Words:
+    """Words between white space; each letter of an unspaced script is one."""
+    leads = np.flatnonzero(data >= 0xE0)
+    if not len(leads):
+        return T.split_words(data, offsets)
+    a, b, c = (data[leads + k].astype(np.int64) for k in range(3))
+    # Four bytes from U+20000 on are Chinese, those before are mostly symbols.
+    alone = np.where(a < 0xF0, _UNSPACED[((a & 15) << 12 | (b & 63) << 6 | c & 63) & 0xFFFF], (a == 0xF0) & (b >= 0xA0))
+    cuts = leads[alone]
+    return T.split_words(data, offsets, cuts=cuts[cuts > 0])
+
+
+def _in_order(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """A digest of the words from each of ``firsts`` to the next."""
+    if not len(firsts):
+        return np.empty(0, np.int64)
+    place = np.arange(len(hashes)) - np.repeat(firsts, np.diff(np.append(firsts, len(hashes))))
+    # The place of a word counts, so that its order does.
+    mixed = T.mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return T.mix(np.add.reduceat(mixed, firsts)).view(np.int64)
+
+
+def _whole(words: T.Words) -> np.ndarray:
+    """A digest of each row; 0 for one without words."""
+    filled = np.diff(words.bounds) > 0
+    out = np.zeros(len(filled), np.int64)
+    out[filled] = _in_order(words.hashes, words.bounds[:-1][filled])
+    return out
+
+
+def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``size`` neighbours."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def _digests(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Digests of every ``size`` neighbouring words, across rows too."""
+    n = len(hashes) - size + 1
+    out = np.zeros(n, np.uint64)
+    for k in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
+    return T.mix(out)
+
+
+def _run_starts(words: T.Words) -> np.ndarray:
+    """First words of all runs that lie within a row."""
+    counts = np.maximum(np.diff(words.bounds) - RUN_WORDS + 1, 0)
+    ends = np.cumsum(counts)
+    return np.arange(counts.sum()) + np.repeat(words.bounds[:-1] - ends + counts, counts)
+
+
+def _sentences(words: T.Words) -> np.ndarray:
+    """Whether a sentence starts at each word, and at the end."""
+    new = np.zeros(len(words.hashes) + 1, bool)
     new[words.bounds] = True
     new[1:][_ENDS[words.data[words.ends - 1]]] = True
     lines = np.flatnonzero(words.data == _LINE_END)
     new[np.searchsorted(words.starts, lines)] = True
-    firsts = np.flatnonzero(new[:n])
-    return firsts, np.searchsorted(firsts, words.bounds)
+    return new
+
 
+def _places(words: T.Words, at: np.ndarray, digests: np.ndarray) -> pa.Array:
+    """Rows' lists of places, as word numbers in the row, and digests."""
+    ends = np.searchsorted(at, words.bounds)
+    own = at - np.repeat(words.bounds[:-1], np.diff(ends))
+    rows = pa.StructArray.from_arrays([pa.array(own.astype(np.int32)), pa.array(digests.view(np.int64))], fields=list(_PLACES.value_type))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), rows)
 
-def _digests(texts: pa.Array) -> pa.Array:
-    parts = []
+
+def _samples(texts: pa.Array) -> pa.Array:
+    """Digests of each whole text, its short sentences and the least sample in
+    each run."""
+    wholes, sentences, samples, span = [], [], [], RUN_WORDS - SAMPLE_WORDS + 1
     for data, offsets in T.slices(texts):
-        words = T.split_words(data, offsets)
-        firsts, bounds = _sentences(words)
-        sizes = np.diff(np.append(firsts, len(words.hashes)))
-        place = np.arange(len(words.hashes)) - np.repeat(firsts, sizes)
-        # The place of a word counts, so that its order does.
-        mixed = T.mix(words.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        digests = T.mix(np.add.reduceat(mixed, firsts)) if len(firsts) else np.empty(0, np.uint64)
-        unit = np.arange(len(firsts)) - np.repeat(bounds[:-1], np.diff(bounds))
-        long = sizes >= SENTENCE_WORDS
-        ends = np.concatenate([[0], np.cumsum(long)])[bounds]
-        rows = pa.StructArray.from_arrays(
-            [pa.array(unit[long].astype(np.int32)), pa.array(digests[long].view(np.int64))], fields=list(_UNITS.value_type)
-        )
-        parts.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), rows))
-    return pa.concat_arrays(parts) if parts else pa.array([], _UNITS)
-
-
-def _cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        words = _split(data, offsets)
+        wholes.append(_whole(words))
+        firsts = np.flatnonzero(_sentences(words))
+        sizes, firsts = np.diff(firsts), firsts[:-1]
+        compared = (sizes >= SENTENCE_WORDS) & (sizes < RUN_WORDS)
+        sentences.append(_places(words, firsts[compared], _in_order(words.hashes, firsts)[compared]))
+        runs = _run_starts(words)
+        every, chosen = np.empty(0, np.uint64), np.empty(0, np.int64)
+        if len(runs):
+            every = _digests(words.hashes, SAMPLE_WORDS)
+            least = np.zeros(len(every) + span - 1, np.uint64)
+            least[runs + span - 1] = _sliding(every, span, np.minimum)[runs]
+            # A sample is chosen if it is the least of any run around it.
+            chosen = np.flatnonzero(_sliding(least, span, np.maximum) == every)
+        ends = np.searchsorted(chosen, words.bounds)
+        samples.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(every[chosen].view(np.int64))))
+    if not wholes:
+        return pa.array([], _SAMPLES)
+    columns = [pa.array(np.concatenate(wholes)), pa.concat_arrays(sentences), pa.concat_arrays(samples)]
+    return pa.StructArray.from_arrays(columns, fields=list(_SAMPLES))
+
+
+def _runs(texts: pa.Array, samples: pa.Array) -> pa.Array:
+    """Places and digests of the runs whose least sample is in ``samples``."""
+    parts, row = [], 0
+    for data, offsets in T.slices(texts):
+        words = _split(data, offsets)
+        known = samples.slice(row, len(offsets) - 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        row += len(offsets) - 1
+        runs, digests = _run_starts(words), np.empty(0, np.uint64)
+        if len(runs):
+            least = _sliding(_digests(words.hashes, SAMPLE_WORDS), RUN_WORDS - SAMPLE_WORDS + 1, np.minimum)
+            runs = runs[np.isin(least[runs], known)]
+            digests = _digests(words.hashes, RUN_WORDS)[runs]
+        parts.append(_places(words, runs, digests))
+    return pa.concat_arrays(parts) if parts else pa.array([], _PLACES)
+
+
+def _cut(texts: pa.Array, runs: pa.Array, sentences: pa.Array, copies: pa.Array) -> pa.Array:
     out, row = [], 0
     for data, offsets in T.slices(texts):
-        words = T.split_words(data, offsets)
-        firsts, bounds = _sentences(words)
-        sizes = np.diff(np.append(firsts, len(words.hashes)))
+        words = _split(data, offsets)
+        new, wholes = _sentences(words), _whole(words)
         for i in range(len(offsets) - 1):
             raw = data[offsets[i] : offsets[i + 1]].tobytes()
-            known = repeated[row].as_py()
+            run, sentence, copy = runs[row].as_py(), sentences[row].as_py(), copies[row].as_py()
             row += 1
             spans = []
-            if known:
-                own = slice(bounds[i], bounds[i + 1])
-                starts = words.starts[firsts[own]] - offsets[i]
-                spans = _runs(sizes[own], np.array(known), np.append(starts, len(raw)))
+            if copy and int(wholes[i]) in copy:
+                spans = [(0, len(raw))]
+            elif run or sentence:
+                a, b = words.bounds[i], words.bounds[i + 1]
+                # White space before the first word goes with it.
+                starts = np.concatenate([[0], words.starts[a + 1 : b] - offsets[i], [len(raw)]])
+                passages = _passages(np.array(run, np.int64), np.array(sentence, np.int64), np.flatnonzero(new[a:b]), b - a)
+                spans = [(int(starts[first]), int(starts[end])) for first, end in passages]
             out.append(_without(raw, spans))
     return pa.array(out, _CUT)
 
 
-def _runs(sizes: np.ndarray, known: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
-    """Bytes from the start of the first repeated sentence of each run to that
-    of the next kept one. Sentences too short to hash go with those around."""
-    state = np.where(sizes >= SENTENCE_WORDS, 0, -1)
-    state[known] = 1
-    spans, at = [], 0
-    while at < len(state):
-        if state[at] != 1:
-            at += 1
+def _passages(runs: np.ndarray, repeated: np.ndarray, sentences: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """First words and ends of the passages that the repeated runs and
+    sentences make up, in a text of ``n`` words.
+
+    One very short sentence between a passage and other text stays, as a stock
+    phrase that happens to stand there in both places. Among other short ones,
+    as in a list, it belongs to the passage.
+    """
+    bounds = np.append(sentences, n)
+    runs, repeated = runs[runs + RUN_WORDS <= n], repeated[repeated < n]
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, np.concatenate([runs, repeated]), 1)
+    np.add.at(change, np.concatenate([runs + RUN_WORDS, bounds[np.searchsorted(bounds, repeated, "right")]]), -1)
+    inside = np.concatenate([[False], np.cumsum(change)[:-1] > 0, [False]])
+    out = []
+    for first, end in np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).tolist():
+        if end - first < RUN_WORDS:
             continue
-        end = last = at
-        while end < len(state) and state[end] != 0:
-            last = end if state[end] == 1 else last
-            end += 1
-        if sizes[at : last + 1].sum() >= RUN_WORDS:
-            spans.append((int(starts[at]), int(starts[last + 1])))
-        at = end
-    return spans
+        own = bounds[(bounds >= first) & (bounds <= end)].tolist()
+        after, before = [*own, end][:3], [first, *own][-3:]
+        if first and own[:1] == [first] and _stock_phrase(*np.diff(after)):
+            first = after[1]
+        if end < n and own[-1:] == [end] and _stock_phrase(*np.diff(before)[::-1]):
+            end = before[-2]
+        out.append((first, end))
+    return out
+
+
+def _stock_phrase(size: int, neighbour: int = 0) -> bool:
+    return size < SENTENCE_WORDS <= neighbour
 
 
 def _without(raw: bytes, spans: list[tuple[int, int]]) -> dict:
@@ -121,22 +236,44 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     spans taken out, as code point offsets in the original text. White space
     after a passage goes with it. Words are compared without the case of A-Z.
     The place with the smallest document id keeps the passage; within one
-    document the first does. A copy of a whole document is left empty. A null
-    text stays null, and an empty one empty. Rows without an id count as the
-    earliest and lose nothing. Of rows that repeat an id, each loses what any of
-    them would.
+    document the first does. A copy of a whole document is left empty, however
+    short it is. A null text stays null, and one without words as it is. Rows
+    without an id count as the earliest and lose nothing. Of rows that repeat an
+    id, each loses what any of them would.
     Other columns are ignored.
     """
     spark = docs.sparkSession
-    digests = F.arrow_udf(_digests, "array<struct<unit:int,digest:long>>")
-    units = write_table(
-        docs.select("doc_id", F.explode(digests("text")).alias("u")).select("doc_id", "u.*"), new_folder(spark, "sentences")
-    )
-    place = F.struct("doc_id", "unit")
-    originals = units.groupBy("digest").agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = units.join(originals.drop("n"), "digest").where(place != F.col("original"))
-    repeated = repeated.groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
-    joined = docs.select("doc_id", "text").join(repeated, "doc_id", "left")
+    samples = F.arrow_udf(_samples, "whole long, sentences array<struct<at:int,digest:long>>, samples array<long>")
+    runs = F.arrow_udf(_runs, "array<struct<at:int,digest:long>>")
     cut = F.arrow_udf(_cut, "text string, removed array<struct<start:long,end:long>>")
-    done = joined.select("doc_id", F.col("text").isNull().alias("none"), cut("text", "units").alias("cut"))
+
+    texts = write_table(docs.select("doc_id", samples("text").alias("s")).select("doc_id", "s.*"), new_folder(spark, "samples"))
+    copies = _later(texts.where("whole != 0").select("doc_id", "whole"), "whole", F.struct("doc_id")).distinct()
+    # What a copy holds, its original holds too.
+    texts = texts.join(copies, ["doc_id", "whole"], "left_anti")
+    sentences = texts.select("doc_id", F.explode("sentences").alias("s")).select("doc_id", "s.*")
+    sentences = _later(sentences, "digest", F.struct("doc_id", "at"))
+
+    own = texts.select("doc_id", F.explode("samples").alias("sample"))
+    common = own.groupBy("sample").count().where("count > 1").select("sample")
+    marked = own.join(common, "sample").groupBy("doc_id").agg(F.collect_set("sample").alias("samples"))
+    marked = marked.withColumnRenamed("doc_id", "id")
+
+    # Rows without an id are originals of others.
+    found = docs.select("doc_id", "text").join(marked, F.col("doc_id").eqNullSafe(F.col("id")))
+    found = found.select("doc_id", F.explode(runs("text", "samples")).alias("r")).select("doc_id", "r.*")
+    found = _later(write_table(found, new_folder(spark, "runs")), "digest", F.struct("doc_id", "at"))
+
+    repeated = found.select("doc_id", F.col("at").alias("run"))
+    repeated = repeated.unionByName(sentences.select("doc_id", F.col("at").alias("sentence")), allowMissingColumns=True)
+    repeated = repeated.unionByName(copies, allowMissingColumns=True).groupBy("doc_id")
+    repeated = repeated.agg(*(F.collect_set(c).alias(c) for c in ("run", "sentence", "whole")))
+    joined = docs.select("doc_id", "text").join(repeated, "doc_id", "left")
+    done = joined.select("doc_id", F.col("text").isNull().alias("none"), cut("text", "run", "sentence", "whole").alias("cut"))
     return done.select("doc_id", F.when(~F.col("none"), F.col("cut.text")).alias("text"), F.col("cut.removed").alias("removed"))
+
+
+def _later(rows: DataFrame, digest: str, place: Column) -> DataFrame:
+    """The rows whose digest an earlier place has."""
+    originals = rows.groupBy(digest).agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rows.join(originals.drop("n"), digest).where(place != F.col("original")).select(*rows.columns)
