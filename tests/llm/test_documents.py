@@ -163,6 +163,12 @@ def test_short_lines_between_repeated_ones_stay(spark):
     assert kept(spark, *texts, f"{texts[1]}\nMore.") == [texts[0], f"{listed[1]}\n", "More."]
 
 
+def test_copies_of_any_length_are_emptied(spark):
+    texts = ["Two words.", "\n".join(w + "." for w in words(94, 60)), "漢字" + "".join(chr(0x4E00 + 7 * k) for k in range(60))]
+    assert kept(spark, *texts, *texts, " two  WORDS.") == [*texts, "", "", "", ""]
+    assert kept(spark, f"甲乙{texts[2]}丙", f"丁{texts[2]}戊") == [f"甲乙{texts[2]}丙", "丁戊"]
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()]
     return sum(sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
