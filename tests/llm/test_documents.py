@@ -169,6 +169,14 @@ def test_copies_of_any_length_are_emptied(spark):
     assert kept(spark, f"甲乙{texts[2]}丙", f"丁{texts[2]}戊") == [f"甲乙{texts[2]}丙", "丁戊"]
 
 
+def test_passages_are_found_inside_sentences(spark):
+    first, second, passage = words(95, 30), words(96, 30), words(97, 51)
+    texts = [" ".join(w[:15] + passage + w[15:]) for w in (first, second)]
+    assert kept(spark, *texts) == [texts[0], " ".join(second)]
+    lines = [" ".join(words(k, 12)) + ".\n" for k in (98, 99)]
+    assert kept(spark, f"{lines[0]}Own.\n{lines[1]}", f"New one.\n{lines[1]}{lines[0]}") == [f"{lines[0]}Own.\n{lines[1]}", "New one.\n"]
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()]
     return sum(sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
