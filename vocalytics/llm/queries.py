@@ -12,10 +12,13 @@ from vocalytics.llm.near_duplicates import near_duplicate_groups
 from vocalytics.llm.nearest import nearest_neighbours
 from vocalytics.llm.packing import pack, token_pieces
 from vocalytics.llm.page_text import main_text
+from vocalytics.llm.phrases import collocations
 from vocalytics.llm.quality import KEEP, fit_quality
 from vocalytics.llm.pseudonyms import pseudonymize
 from vocalytics.llm.sharding import shard_documents
 from vocalytics.llm.substring_dedup import without_repeated_passages
+from vocalytics.llm.suffix_dedup import without_repeated_bytes
+from vocalytics.llm.whitening import finite_vectors, whiten
 from vocalytics.sources.tables import table_path
 
 #: Closes a document in the packed sequences.
@@ -89,3 +92,45 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text(_read(spark, root, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 main whitened components of every vector, a row for each.
+
+    Components are fitted to fixed-point entries of 1/64, moved by a million.
+    ``deviation`` is the squared distance of ``n`` times the vector from the sum of
+    all, or null if that passes 64 bits.
+    """
+    vectors = finite_vectors(_read(spark, root, "embeddings"), "embedding")
+    fixed = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    done = whiten(vectors.select("vec_id", fixed.alias("x")), "x", components=32)
+    sums = done.select(F.posexplode("x").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("total"), F.count("x").alias("n"))
+    sums = sums.orderBy("at").collect()
+    n, total = (sums[0]["n"], [r["total"] for r in sums]) if sums else (0, [])
+    apart = F.zip_with("x", F.array(*map(F.lit, total)).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n)), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda all_, d: F.try_add(all_, F.try_multiply(d, d)))
+    rows = done.select("vec_id", deviation.alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get("explained", F.col("at")).alias("explained"),
+        "identity_error",
+    )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    best = collocations(_read(spark, root, "documents"), longest=5, least=100, best=2000)
+    return best.withColumn("rank", F.col("rank").cast("long"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the strings of 400 bytes that occur twice."""
+    done = without_repeated_bytes(_read(spark, root, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    done = done.select("doc_id", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept")
+    n_bytes = (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes")
+    return done.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -28,6 +28,7 @@ NOT_ALPHANUMERIC = (_BYTES < 128) & ~np.isin(
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT_VALUES = _BYTE_VALUES.copy()
 # A-Z count as a-z.
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _PLACES = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,3 +137,28 @@ def row_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     keep[1:] = out[1:] != out[:-1]
     keep[bounds[:-1][bounds[:-1] < len(out)]] = True
     return out[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
+
+
+def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``size`` neighbours."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def windows(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all windows of ``length`` bytes that lie within a row, and their rows."""
+    counts = np.maximum(np.diff(offsets) - length + 1, 0)
+    row = np.repeat(np.arange(len(counts)), counts)
+    return np.arange(len(row)) + (offsets[:-1] - np.cumsum(counts) + counts)[row], row
+
+
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to its end; case counts."""
+    up, down = _powers(max(19, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
