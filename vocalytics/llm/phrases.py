@@ -1,19 +1,21 @@
 """Toivonen mining of frequent phrases, exact over all texts.
 
-A sample of the word positions proposes phrases that may be frequent. One pass over
+A sample of the word positions proposes phrases that may be frequent. A pass over
 the whole texts then counts these together with their negative border: every
-phrase that isn't proposed but whose two shorter parts are. If a phrase of the
-border turns out frequent, longer phrases around it may be too, so further passes
-count what the new ones allow, until a pass finds nothing to build on.
-
-The proposed phrases are a table of bits, of bounded size, that every task gets.
-Chance hits in it only make a pass count more phrases than it has to.
+phrase that isn't proposed but whose two shorter parts are. A phrase of the border
+that turns out frequent may be part of longer ones, so the next pass also counts
+what can be built on it, up to the greatest length, and nothing is left open.
+
+The first pass counts hashes, which may count too much but never too little. The
+second counts the texts of those that reach the threshold. Sets of phrases are
+tables of bits, of bounded size, that every task gets. Chance hits in them only make
+a pass count more phrases than it has to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from vocalytics.sources.tables import new_folder, write_table
 SAMPLED, PROPOSED = 16, 2
 #: Bits for each proposed phrase, and the largest table of bits.
 BITS_PER_PHRASE, LARGEST_BITS = 32, 1 << 27
+#: Bytes of text whose phrases are counted together before they are sent on.
+SLICE_BYTES = 2_000_000
 #: Rows that are ranked together, before the best of all are.
 RANKED_PARTS = 64
 
@@ -42,124 +46,93 @@ _PLACE = np.uint64(0x9E3779B97F4A7C15)
 class _Phrases:
     """All phrases of up to ``longest`` words in some consecutive rows."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, longest: int):
-        words = T.split_words(data, offsets, _SEPARATORS)
-        self.n, self.bounds = len(words.hashes), words.bounds
-        lengths = words.ends - words.starts
-        # The words with one space after each, so that a phrase is one run of bytes.
-        self.ends = np.cumsum(lengths + 1)
-        self.starts = self.ends - lengths - 1
-        self.data = np.full(int(self.ends[-1]) if self.n else 0, 32, np.uint8)
-        inside = np.ones(len(self.data), bool)
-        inside[self.ends - 1] = False
-        change = np.zeros(len(data) + 1, np.int8)
-        change[words.starts] += 1
-        change[words.ends] -= 1
-        self.data[inside] = _LOWER[data[np.cumsum(change[:-1], dtype=np.int8) > 0]]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, longest: int):
+        self.raw, self.words = data, T.split_words(data, offsets, _SEPARATORS)
+        words, bounds = self.words, self.words.bounds
+        self.n = len(words.hashes)
+        self.row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
         piece = np.cumsum(_PIECE_ENDS[data])[words.starts] if self.n else np.empty(0, np.int64)
-        breaks = np.zeros(self.n + 1, np.int64)
-        breaks[1 : self.n][piece[1:] != piece[:-1]] = 1
-        breaks[self.bounds[self.bounds < self.n]] = 1
-        piece = np.cumsum(breaks[: self.n])
-        #: Hashes of the phrases of 1, 2, ... words from each position, and whether they lie in one piece.
-        self.hashes, self.whole = [], []
-        sums = np.zeros(self.n, np.uint64)
+        breaks = np.zeros(self.n, np.int64)
+        breaks[1:] = piece[1:] != piece[:-1]
+        breaks[bounds[bounds < self.n]] = 1
+        piece = np.cumsum(breaks)
+        #: Keys of the phrases of 1, 2, ... words from each position, and whether they lie
+        #: in one piece. Languages share words, so each has its own keys.
+        self.keys, self.whole = [], []
+        sums, lang = np.zeros(self.n, np.uint64), T.mix(langs)[self.row]
         for k in range(longest):
             size = max(0, self.n - k)
             sums = sums[:size] * _PLACE + words.hashes[k:]
-            self.hashes.append(T.mix(sums))
+            self.keys.append(T.mix(sums + lang[:size]))
             self.whole.append(piece[:size] == piece[k:])
 
+    @cached_property
+    def _spaced(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words with one space after each, so that a phrase is one run of
+        bytes, and where each starts and ends."""
+        words, lengths = self.words, self.words.ends - self.words.starts
+        ends = np.cumsum(lengths + 1)
+        spaced = np.full(int(ends[-1]) if self.n else 0, 32, np.uint8)
+        inside = np.ones(len(spaced), bool)
+        inside[ends - 1] = False
+        change = np.zeros(len(self.raw) + 1, np.int8)
+        change[words.starts] += 1
+        change[words.ends] -= 1
+        spaced[inside] = _LOWER[self.raw[np.cumsum(change[:-1], dtype=np.int8) > 0]]
+        return spaced, ends - lengths - 1, ends - 1
+
     def texts(self, first: np.ndarray, size: np.ndarray) -> pa.Array:
         """The phrases of ``size`` words from the positions ``first``."""
-        start, length = self.starts[first], self.ends[first + size - 1] - 1 - self.starts[first]
+        spaced, starts, ends = self._spaced
+        length = ends[first + size - 1] - starts[first]
         offsets = np.concatenate([[0], np.cumsum(length)])
-        at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)
-        content = pa.py_buffer(self.data[at])
-        return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), content).cast(pa.string())
+        at = np.arange(offsets[-1]) + np.repeat(starts[first] - offsets[:-1], length)
+        return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(spaced[at])).cast(pa.string())
 
 
 class Known:
-    """A set of phrase hashes as bits; it may take others for its own."""
+    """A set of phrase keys as bits; it may take others for its own."""
 
     def __init__(self, phrases: DataFrame):
-        """``phrases`` has their ``hash``."""
+        """``phrases``, which is read twice, has their ``key``."""
         size = max(1 << 16, 1 << int(phrases.count() * BITS_PER_PHRASE).bit_length())
         self.mask = min(size, LARGEST_BITS) - 1
-        bit = F.col("hash").bitwiseAND(F.lit(self.mask))
-        bits = phrases.select(F.shiftright(bit, 5).alias("at"), F.expr("shiftleft(1L, cast(hash & 31 as int))").alias("bit"))
+        bit = F.col("key").bitwiseAND(F.lit(self.mask))
+        bits = phrases.select(F.shiftright(bit, 5).alias("at"), F.expr("shiftleft(1L, cast(key & 31 as int))").alias("bit"))
         words = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
         self.bits = np.zeros((self.mask + 1) >> 5, np.uint32)
         self.bits[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
 
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes & np.uint64(self.mask)
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        at = keys & np.uint64(self.mask)
         return (self.bits[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
 
 
-def _batches(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[np.ndarray, _Phrases]]:
-    """Phrases of slices of the batches, and the batch row of each word."""
-    for batch in batches:
-        row = 0
-        for data, offsets in T.slices(batch["text"]):
-            phrases = _Phrases(data, offsets, longest)
-            yield batch["lang"].take(pa.array(np.repeat(np.arange(len(offsets) - 1), np.diff(phrases.bounds)) + row)), phrases
-            row += len(offsets) - 1
-
+def _both(parts: np.ndarray) -> np.ndarray:
+    """Whether the phrases one word longer have both of their parts among ``parts``."""
+    return parts[:-1] & parts[1:]
 
-def _sampled(docs: DataFrame, longest: int) -> DataFrame:
-    """Hashes of phrases that the sample has ``PROPOSED`` times or more."""
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The same positions of equal texts would be one draw, not many.
-        rng = np.random.default_rng(13)
-        for _, phrases in _batches(batches, longest):
-            drawn = np.flatnonzero(rng.integers(0, SAMPLED, phrases.n) == 0)
-            own = []
-            for hashes, whole in zip(phrases.hashes, phrases.whole, strict=True):
-                inside = drawn[drawn < len(hashes)]
-                own.append(hashes[inside[whole[inside]]])
-            hashes, counts = np.unique(np.concatenate(own), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
-
-    sample = docs.select("text", "lang").mapInArrow(found, "hash long, n long")
-    return sample.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= PROPOSED).select("hash")
 
+def _slices(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[pa.Array, _Phrases]]:
+    """Phrases of slices of the batches, and the rows' languages."""
+    for batch in batches:
+        row = 0
+        for data, offsets in T.slices(batch["text"], SLICE_BYTES):
+            own = batch.slice(row, len(offsets) - 1)
+            row += own.num_rows
+            yield own["lang"], _Phrases(data, offsets, own["lang_key"].to_numpy().view(np.uint64), longest)
 
-def _counted(docs: DataFrame, longest: int, known: Known, earlier: list[Known]) -> DataFrame:
-    """Exact counts of the phrases whose two shorter parts are ``known``, unless an
-    ``earlier`` pass has counted them. The first pass counts single words too."""
 
-    def built_on(proposed: Known, phrases: _Phrases, k: int) -> np.ndarray:
-        parts = proposed.has(phrases.hashes[k - 1])
-        return parts[:-1] & parts[1:] if len(parts) else parts
+def _counts(docs: DataFrame, longest: int, chosen: Callable[[_Phrases], list[np.ndarray]]) -> DataFrame:
+    """How often each key of the ``chosen`` positions occurs, by phrase length."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, phrases in _batches(batches, longest):
-            first, size, own = [], [], []
-            for k, (hashes, whole) in enumerate(zip(phrases.hashes, phrases.whole, strict=True)):
-                if k:
-                    wanted = whole & built_on(known, phrases, k)
-                    for other in earlier:
-                        wanted &= ~built_on(other, phrases, k)
-                else:
-                    wanted = whole & (not earlier)
-                at = np.flatnonzero(wanted)
-                first.append(at)
-                size.append(np.full(len(at), k + 1))
-                own.append(hashes[at])
-            first, size, own = (np.concatenate(c) for c in (first, size, own))
-            if not len(first):
-                continue
-            # Languages share words, so each has its own counts.
-            codes = lang.dictionary_encode().indices.to_numpy().astype(np.uint64)
-            _, at, n = np.unique(T.mix(own + codes[first]), return_index=True, return_counts=True)
-            first, size = first[at], size[at]
-            columns = [lang.take(pa.array(first)), phrases.texts(first, size), pa.array(size.astype(np.int32)), pa.array(own[at].view(np.int64)), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "hash", "n"])
+        for _, phrases in _slices(batches, longest):
+            keys = np.concatenate([own[at] for own, at in zip(phrases.keys, chosen(phrases), strict=True)])
+            keys, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    found = docs.select("text", "lang").mapInArrow(counts, "lang string, phrase string, words int, hash long, n long")
-    return found.groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -172,34 +145,49 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     may overlap. A null text is empty, a null ``lang`` is ``und``.
     """
     spark = docs.sparkSession
-    docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    known, earlier, found, totals = Known(_sampled(docs, longest)), [], [], None
-    while True:
-        counted = _counted(docs, longest, known, earlier)
-        if totals is None:
-            # Rare words are only needed for the totals.
-            counted = counted.groupBy("lang", "words", F.when(F.col("n") >= least, F.struct("phrase", "hash")).alias("p"))
-            counted = write_table(counted.agg(F.sum("n").alias("n")), new_folder(spark, "phrases"))
-            totals = counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("all_words"))
-            new = counted.where("p is not null").select("lang", "p.phrase", "words", "p.hash", "n")
-        else:
-            new = write_table(counted.where(F.col("n") >= least), new_folder(spark, "phrases"))
-        found.append(new)
-        # Longer phrases may hang on those that no pass has built on.
-        open_ends = new.where(F.col("words") < longest).select("hash")
-        earlier.append(known)
-        if _all_in(open_ends, earlier[-1]):
-            return reduce(DataFrame.unionByName, found).drop("hash"), totals
-        known = Known(reduce(DataFrame.unionByName, found).select("hash").distinct())
-
-
-def _all_in(phrases: DataFrame, known: Known) -> bool:
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch["hash"].to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[~known.has(hashes.view(np.uint64))])], names=["hash"])
-
-    return phrases.mapInArrow(others, "hash long").isEmpty()
+    docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).withColumn("lang_key", F.xxhash64("lang"))
+
+    def sampled(phrases: _Phrases) -> list[np.ndarray]:
+        # Drawn by what the slice holds, so that a task that runs again draws the same.
+        drawn = np.random.default_rng(int(phrases.words.hashes.sum())).integers(0, SAMPLED, phrases.n) == 0
+        return [drawn[: len(whole)] & whole for whole in phrases.whole]
+
+    sample = _counts(docs, longest, sampled).where(F.col("n") >= PROPOSED).select("key")
+    proposed = Known(write_table(sample, new_folder(spark, "proposed-phrases")))
+
+    def with_border(phrases: _Phrases) -> list[np.ndarray]:
+        shorter = zip(phrases.keys[:-1], phrases.whole[1:], strict=True)
+        return [phrases.whole[0], *(whole & _both(proposed.has(keys)) for keys, whole in shorter)]
+
+    counted = _counts(docs, longest, with_border).where(F.col("n") >= least).select("key")
+    frequent = Known(write_table(counted, new_folder(spark, "frequent-keys")))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, phrases in _slices(batches, longest):
+            first, size, own = [], [], []
+            # The first pass has counted all words. Of longer phrases it has left out
+            # those that hold a frequent one which was not proposed.
+            for k, (keys, whole, earlier) in enumerate(zip(phrases.keys, phrases.whole, with_border(phrases), strict=True)):
+                wanted = earlier & frequent.has(keys)
+                if k:
+                    wanted |= whole & ~earlier & _both(shorter)
+                shorter = wanted
+                at = np.flatnonzero(wanted)
+                first.append(at)
+                size.append(np.full(len(at), k + 1))
+                own.append(keys[at])
+            first, size, own = (np.concatenate(c) for c in (first, size, own))
+            _, at, n = np.unique(own, return_index=True, return_counts=True)
+            first, size = first[at], size[at]
+            texts = phrases.texts(first, size)
+            yield pa.RecordBatch.from_arrays([lang.take(pa.array(phrases.row[first])), texts, pa.array(n)], names=["lang", "phrase", "n"])
+            total = np.bincount(phrases.row, minlength=len(lang))
+            yield pa.RecordBatch.from_arrays([lang, pa.nulls(len(lang), pa.string()), pa.array(total)], names=["lang", "phrase", "n"])
+
+    found = docs.mapInArrow(named, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    found = write_table(found.where(F.col("phrase").isNull() | (F.col("n") >= least)), new_folder(spark, "phrases"))
+    totals = found.where("phrase is null").select("lang", F.col("n").alias("all_words"))
+    return found.where("phrase is not null").withColumn("words", F.size(F.split("phrase", " "))), totals
 
 
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, best: int = 2000) -> DataFrame:
@@ -213,7 +201,6 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, best: int
     and the bytes of the phrase. See ``frequent_phrases`` for what counts.
     """
     phrases, totals = frequent_phrases(docs, longest, least)
-    phrases = write_table(phrases, new_folder(docs.sparkSession, "frequent-phrases"))
     exact = "decimal(15,0)"
     parts = phrases.select("lang", "phrase", F.col("n").cast(exact).alias("part_n"))
     left, right = (parts.select("lang", F.col("phrase").alias(side), F.col("part_n").alias(side[0])) for side in ("left", "right"))
