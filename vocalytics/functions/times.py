@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def wall_clock_micros(ts: Column | str) -> Column:
     part = lambda unit: F.extract(F.lit(unit), since)
     minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
     return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
+
+
+def utc_now() -> dt.datetime:
+    """The present time in UTC, without a zone."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

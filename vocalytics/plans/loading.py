@@ -180,7 +180,7 @@ run_load_skill_usage = _run_load("skill_usage")
 # --- the same results in plain SQL, for checking ------------------------------------
 
 
-def _load_ctes(upto: str) -> str:
+def load_ctes(upto: str) -> str:
     """One CTE ``<table>_ok`` of loaded rows per table, parents first."""
     ctes = []
     for s in LOAD_ORDER:
@@ -210,10 +210,10 @@ def _load_ctes(upto: str) -> str:
 
 
 def load_sql(table: str) -> str:
-    return _load_ctes(table) + f"\nSELECT * FROM {table}_ok"
+    return load_ctes(table) + f"\nSELECT * FROM {table}_ok"
 
 
-RELOAD_REPORT_SQL = _load_ctes("skill_usage") + "\n" + "\nUNION ALL\n".join(
+RELOAD_REPORT_SQL = load_ctes("skill_usage") + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{s.name}' AS table_name, (SELECT COUNT(*) FROM {s.name}) AS rows_read, "
     f"(SELECT COUNT(*) FROM {s.name}_ok) AS rows_loaded, "
     f"(SELECT COUNT(*) FROM {s.name}) - (SELECT COUNT(*) FROM {s.name}_c) AS rows_repeated, "

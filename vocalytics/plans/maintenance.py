@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalytics.functions.text import ntz_literal
+from vocalytics.functions.times import utc_now
 from vocalytics.operators.mutations import delete, removed_keys, update
 from vocalytics.operators.scan import dense_number
 from vocalytics.plans.business import device_lookup
@@ -143,8 +144,7 @@ def run_touch_device(
     ts: dt.datetime = dt.datetime(2026, 12, 2),
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return touch_devices(read_raw(spark, root, "devices"), name, ts, now, new_folder(spark, "touch_device"))
+    return touch_devices(read_raw(spark, root, "devices"), name, ts, now or utc_now(), new_folder(spark, "touch_device"))
 
 
 def run_delete_cascade_users(spark: SparkSession, root: str) -> DataFrame:

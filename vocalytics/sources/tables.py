@@ -93,17 +93,21 @@ class TableStore:
         names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
         return max((int(n) for n in names if n.isdigit()), default=0)
 
-    def current(self) -> str | None:
+    def last(self) -> tuple[int, str | None]:
+        """The number of the last switch and the version it made current."""
         last = self._last_switch()
         if not last:
-            return None
+            return 0, None
         fs, jvm, folder = self._fs()
         stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, str(last)))
         try:
-            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            return last, jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
 
+    def current(self) -> str | None:
+        return self.last()[1]
+
     def path(self, name: str, version: str | None = None) -> str:
         v = version or self.current()
         return table_path(f"{self.root}/{v}", name)
@@ -115,12 +119,13 @@ class TableStore:
         """A fresh version folder name; nothing reads it until ``switch_to``."""
         return uuid.uuid4().hex
 
-    def switch_to(self, version: str) -> None:
+    def switch_to(self, version: str, after: int | None = None) -> None:
         """Points readers at ``version``; call once all its tables are written.
 
-        Of two writers that switch at once, one fails and may try again.
+        Of two writers that switch at once, one fails and may try again. So does
+        one that started from the switch ``after``, if that isn't the last.
         """
-        number = self._last_switch() + 1
+        number = (self._last_switch() if after is None else after) + 1
         fs, jvm, folder = self._fs()
         written = jvm.org.apache.hadoop.fs.Path(folder, f"{version}.new")
         out = fs.create(written, False)
