@@ -232,6 +232,13 @@ DEVICE_CHANGES = TableSpec(
     not_null=("change_id", "device_id", "changed_at", "assigned"),
 )
 
+SKILL_EVENTS = TableSpec(
+    "skill_events",
+    (("event_id", LONG), ("user_id", LONG), ("skill_id", LONG), ("action", STR), ("event_at", TS)),
+    primary_key=("event_id",),
+    not_null=("event_id", "user_id", "skill_id", "action", "event_at"),
+)
+
 # The eight data tables in parents-first load order.
 LOAD_ORDER = (
     USERS,
