@@ -1,13 +1,11 @@
 """Results by the wall clock don't depend on the session's time zone."""
 
 import datetime as dt
-import tempfile
 
 import pytest
 
 from vocalytics.functions.times import wall_clock_micros
 from vocalytics.streaming.sessions import sessions
-from vocalytics.streaming.state import BucketedTable
 
 #: Around both clock changes of New York in 2024.
 TIMES = [dt.datetime(2024, 3, 10, h, m) for h, m in ((1, 50), (2, 10), (3, 20))] + [
@@ -29,13 +27,3 @@ def test_sessions_and_micros_across_clock_changes(new_york):
     micros = [r[0] for r in commands.orderBy("command_id").select(wall_clock_micros("command_ts")).collect()]
     assert micros == [(t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for t in TIMES]
     assert sorted(r.commands for r in sessions(commands).collect()) == [1, 1, 2, 2]
-
-
-def test_reopened_table_keeps_its_buckets(spark):
-    root = tempfile.mkdtemp(prefix="buckets-")
-    rows = spark.range(500).withColumnRenamed("id", "k")
-    first = BucketedTable(spark, root, rows.schema, ["k"], buckets=4)
-    first.write(0, rows, first.touched(rows), {})
-    again = BucketedTable(spark, root, rows.schema, ["k"], buckets=8)
-    again.write(1, rows, again.touched(rows), again.manifest_before(1))
-    assert again.buckets == 4 and again.read_latest().count() == 500

@@ -13,7 +13,7 @@ from tests.brute import spark_rows
 from tests.duck import assert_same, connect
 from vocalytics.plans import change_logs as cl
 from vocalytics.sources.tables import read_raw
-from vocalytics.streaming import jobs
+from vocalytics.streaming import exchanges, jobs, updates
 from vocalytics.streaming.sessions import sessions
 
 
@@ -129,13 +129,13 @@ def test_user_audit_stream(spark, folder, parts):
     feed = Feed(_split(f"{folder}/user_changes.parquet", "change_id", parts, True))
     state = tempfile.mkdtemp(prefix="uaudit-")
     feed.release(1)
-    jobs.user_audit_stream(spark, users, feed.dir, state, 1)
+    updates.user_audit_stream(spark, users, feed.dir, state, 1)
     feed.release(len(feed.chunks))
-    got = jobs.user_audit_stream(spark, users, feed.dir, state, 1)
+    got = updates.user_audit_stream(spark, users, feed.dir, state, 1)
     want = cl.user_audit_rows(users, read_raw(spark, folder, "user_changes"))
     key = lambda r: r["audit_id"]
     assert sorted(spark_rows(got), key=key) == sorted(spark_rows(want), key=key)
-    table = jobs.current_table(spark, state, "users", users)
+    table = updates.current_table(spark, state, "users", users)
     final = cl.apply_user_changes(users, read_raw(spark, folder, "user_changes"))
     k2 = lambda r: r["user_id"]
     assert sorted(spark_rows(table), key=k2) == sorted(spark_rows(final), key=k2)
@@ -145,11 +145,28 @@ def test_device_audit_stream(spark, folder):
     devices = read_raw(spark, folder, "devices")
     feed = Feed(_split(f"{folder}/device_changes.parquet", "change_id", 3, True))
     state = tempfile.mkdtemp(prefix="daudit-")
-    got = _run_in_two_goes(feed, lambda: jobs.device_audit_stream(spark, devices, feed.dir, state, 1))
+    got = _run_in_two_goes(feed, lambda: updates.device_audit_stream(spark, devices, feed.dir, state, 1))
     want = cl.device_audit_rows(devices, read_raw(spark, folder, "device_changes"))
     key = lambda r: r["audit_id"]
     assert sorted(spark_rows(got), key=key) == sorted(spark_rows(want), key=key)
-    table = jobs.current_table(spark, state, "devices", devices)
+    table = updates.current_table(spark, state, "devices", devices)
     final = cl.apply_device_changes(devices, read_raw(spark, folder, "device_changes"))
     k2 = lambda r: r["device_id"]
     assert sorted(spark_rows(table), key=k2) == sorted(spark_rows(final), key=k2)
+
+
+def test_exchange_stream_in_any_order(spark, folder):
+    commands = Feed(_split(f"{folder}/voice_commands.parquet", "command_ts", 3, True))
+    interactions = Feed(_split(f"{folder}/interactions.parquet", "user_id", 3, True))
+    state = tempfile.mkdtemp(prefix="exchanges-")
+
+    def run():
+        return exchanges.exchange_stream(spark, commands.dir, interactions.dir, f"{state}/out", f"{state}/ck", 1)
+
+    # Interactions arrive long before some of their commands, and after others.
+    interactions.release(2)
+    commands.release(1)
+    run()
+    commands.release(len(commands.chunks))
+    interactions.release(len(interactions.chunks))
+    assert_same(run(), connect(folder), exchanges.EXCHANGES_SQL)

@@ -72,25 +72,24 @@ def failure_pipeline() -> Pipeline:
     )
 
 
-def train_failure_model(commands: DataFrame, holdout_mod: int = 5) -> PipelineModel:
+def train_failure_model(features: DataFrame, holdout_mod: int = 5) -> PipelineModel:
     """Fits on labeled commands whose id is not a multiple of ``holdout_mod``."""
-    f = failure_features(distinct_commands(commands, *FAILURE_COLUMNS))
-    train = f.where(F.col("label").isNotNull() & (F.col("command_id") % holdout_mod != 0))
+    train = features.where(F.col("label").isNotNull() & (F.col("command_id") % holdout_mod != 0))
     return failure_pipeline().fit(train)
 
 
-def score_failures(model: PipelineModel, commands: DataFrame) -> DataFrame:
-    """Failure probability of every distinct command."""
-    scored = model.transform(failure_features(distinct_commands(commands, *FAILURE_COLUMNS)))
-    return scored.select(
+def score_failures(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Failure probability of every command."""
+    return model.transform(features).select(
         "command_id", vector_to_array("probability")[1].cast("double").alias("failure_probability")
     )
 
 
 def command_failure_model(commands: DataFrame, model_path: str) -> DataFrame:
-    model = train_failure_model(commands)
-    model.write().overwrite().save(model_path)
-    return score_failures(PipelineModel.load(model_path), commands)
+    # Stored, as every step of the fit reads them.
+    features = cut_lineage(failure_features(distinct_commands(commands, *FAILURE_COLUMNS)))
+    train_failure_model(features).write().overwrite().save(model_path)
+    return score_failures(PipelineModel.load(model_path), features)
 
 
 def _index(df: DataFrame, column: str, out: str) -> DataFrame:

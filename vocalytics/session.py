@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from vocalytics.streaming.state import ROCKSDB
+
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,7 +20,7 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     # Streams keep all ids they have seen, which must not fill the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
 }
 
 

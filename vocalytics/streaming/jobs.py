@@ -17,25 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vocalytics.functions.text import is_failure
-from vocalytics.plans.change_logs import (
-    apply_device_changes,
-    apply_user_changes,
-    device_audit_rows,
-    user_audit_rows,
-)
-from vocalytics.schema import (
-    DEVICE_CHANGES,
-    DEVICE_USAGE_AUDIT,
-    DEVICES,
-    INTERACTIONS,
-    USER_AUDIT_LOG,
-    USER_CHANGES,
-    USERS,
-    VOICE_COMMANDS,
-)
+from vocalytics.schema import DEVICES, INTERACTIONS, USERS, VOICE_COMMANDS
 from vocalytics.sources.tables import new_folder, read_raw, table_path
 from vocalytics.streaming.sessions import SESSION_COLUMNS, add_to_sessions
-from vocalytics.streaming.state import BatchLog, BatchVersions, BucketedTable, read_stream
+from vocalytics.streaming.state import BatchLog, BatchVersions, read_stream
+from vocalytics.streaming.updates import device_audit_stream, user_audit_stream
 
 TS = T.TimestampNTZType()
 LONG = T.LongType()
@@ -196,88 +182,18 @@ def user_sessions_stream(
     state_root: str,
     gap: dt.timedelta = dt.timedelta(minutes=30),
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Speaker sessions kept current; a late command joins or bridges the
-    sessions around it, as if all rows had been present. Only the speaker
-    buckets a batch touches are rewritten."""
-    table = BucketedTable(spark, f"{state_root}/sessions", SESSIONS, ["user_id"], buckets)
+    sessions around it, as if all rows had been present."""
+    table = BatchVersions(spark, f"{state_root}/sessions", SESSIONS)
+    none = spark.createDataFrame([], SESSIONS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = table.manifest_before(batch_id)
-        touched = table.touched(batch.select("user_id"))
-        prev = table.read_buckets(previous, touched)
-        table.write(batch_id, add_to_sessions(prev, batch, gap).select(*SESSION_COLUMNS), touched, previous)
+        table.write(batch_id, add_to_sessions(table.read_before(batch_id, none), batch, gap).select(*SESSION_COLUMNS))
 
     stream = read_stream(spark, source, VOICE_COMMANDS.struct, max_files_per_trigger).dropDuplicates(["command_id"])
     _run(stream, process, f"{state_root}/_checkpoint")
-    return table.read_latest()
-
-
-PROGRESS = T.StructType([T.StructField("high_water", LONG), T.StructField("next_audit_id", LONG)])
-
-
-def _audit_stream(spark, base, source, state_root, spec_changes, spec_table, spec_audit, apply, audit, max_files, buckets=64):
-    key = spec_table.primary_key[0]
-    table = BucketedTable(spark, f"{state_root}/{spec_table.name}", spec_table.struct, [key], buckets, base)
-    log = BatchLog(spark, f"{state_root}/{spec_audit.name}", spec_audit.struct)
-    progress = BatchVersions(spark, f"{state_root}/_progress", PROGRESS)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        p = progress.read_before(batch_id)
-        row = p.first() if p is not None else None
-        high_water = row["high_water"] if row else None
-        next_id = row["next_audit_id"] if row else 1
-        # Arrivals are in change_id order, so anything at or below the
-        # high-water mark is a redelivery of a change already applied.
-        fresh = batch if high_water is None else batch.where(F.col("change_id") > F.lit(high_water))
-        fresh = fresh.dropDuplicates(["change_id"])
-        # Only the key buckets this batch changes are read and rewritten.
-        previous = table.manifest_before(batch_id)
-        touched = table.touched(fresh.select(key))
-        current = table.read_buckets(previous, touched)
-        rows = audit(current, fresh, next_id)
-        log.write(batch_id, rows)
-        table.write(batch_id, apply(current, fresh), touched, previous)
-        written = spark.read.schema(spec_audit.struct).parquet(f"{log.root}/batch={batch_id}").count()
-        top = batch.agg(F.max("change_id")).first()[0]
-        hw = top if high_water is None else max(high_water, top if top is not None else high_water)
-        progress.write(batch_id, spark.createDataFrame([(hw, next_id + written)], PROGRESS))
-
-    _run(read_stream(spark, source, spec_changes.struct, max_files), process, f"{state_root}/_checkpoint")
-    return log.read_all()
-
-
-def user_audit_stream(
-    spark: SparkSession, users: DataFrame, source: str, state_root: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Keeps ``<state_root>/users`` current from a stream of user changes
-    and returns every audit row written to ``<state_root>/user_audit_log``."""
-    return _audit_stream(
-        spark, users.select(*USERS.column_names), source, state_root, USER_CHANGES, USERS, USER_AUDIT_LOG,
-        apply_user_changes, lambda cur, ch, first: user_audit_rows(cur, ch, first), max_files_per_trigger,
-    )
-
-
-def device_audit_stream(
-    spark: SparkSession, devices: DataFrame, source: str, state_root: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Keeps ``<state_root>/devices`` current from a stream of device
-    changes and returns every usage-audit row written."""
-    return _audit_stream(
-        spark, devices.select(*DEVICES.column_names), source, state_root, DEVICE_CHANGES, DEVICES, DEVICE_USAGE_AUDIT,
-        apply_device_changes, lambda cur, ch, first: device_audit_rows(cur, ch, first), max_files_per_trigger,
-    )
-
-
-def current_table(spark: SparkSession, state_root: str, name: str, initial: DataFrame, buckets: int = 64) -> DataFrame:
-    """The stored table an audit stream keeps current, as of its last batch."""
-    from vocalytics.schema import spec
-
-    s = spec(name)
-    return BucketedTable(
-        spark, f"{state_root}/{name}", s.struct, [s.primary_key[0]], buckets, initial.select(*s.column_names)
-    ).read_latest()
+    return table.read_latest(none)
 
 
 # --- entries over a folder of tables -------------------------------------------------

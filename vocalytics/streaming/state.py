@@ -12,8 +12,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -21,6 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Makes streams started from now on keep their state in RocksDB, which some
+    stateful operators need, and not in the executors' memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, and a
     single file as a glob that matches exactly that file."""
@@ -108,125 +117,12 @@ class BatchLog:
             return self.spark.createDataFrame([], self.schema)
         return self._all().select(*self.schema.fieldNames())
 
+    def read_latest(self, key: str) -> DataFrame:
+        """The row of each ``key`` in the last batch that has it. A batch has one at most."""
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        row = F.max_by(F.struct(*self.schema.fieldNames()), "batch").alias("row")
+        return self._all().groupBy(F.col(key).alias("_key")).agg(row).select("row.*")
+
     def write(self, batch_id: int, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-
-
-class BucketedTable:
-    """A keyed table kept as hash buckets of its key columns.
-
-    A micro-batch rewrites only the buckets its rows touch and writes a
-    manifest (bucket -> folder) that carries every other bucket over by
-    reference; the manifest, written last, commits the version. Buckets
-    never written come from ``initial``. A replayed batch reads the
-    manifests of earlier batches only and overwrites its own folder.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        keys: list[str],
-        buckets: int = 64,
-        initial: DataFrame | None = None,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = keys
-        self.initial = initial
-        # A stored table keeps the bucket count it was made with.
-        ids = self._manifest_ids()
-        self.buckets = self._load(ids[-1])["buckets"] if ids else buckets
-
-    def bucket(self):
-        from pyspark.sql import functions as F
-
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _manifest_ids(self) -> list[int]:
-        fs, jvm = _fs(self.spark, self.root)
-        d = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests")
-        if not fs.exists(d):
-            return []
-        return sorted(int(st.getPath().getName()[: -len(".json")]) for st in fs.listStatus(d)
-                      if st.getPath().getName().endswith(".json"))
-
-    def _read_manifest(self, batch_id: int) -> dict[int, str]:
-        return {int(k): v for k, v in self._load(batch_id)["folders"].items()}
-
-    def _load(self, batch_id: int) -> dict:
-        import json
-
-        fs, jvm = _fs(self.spark, self.root)
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/{batch_id}.json"))
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
-
-    def manifest_before(self, batch_id: int) -> dict[int, str]:
-        ids = [i for i in self._manifest_ids() if i < batch_id]
-        return self._read_manifest(ids[-1]) if ids else {}
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def read_buckets(self, manifest: dict[int, str], buckets: list[int]) -> DataFrame:
-        """Rows of the given buckets as of ``manifest``."""
-        from pyspark.sql import functions as F
-
-        paths = [manifest[b] for b in buckets if b in manifest]
-        fresh = [b for b in buckets if b not in manifest]
-        out = self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
-        if fresh and self.initial is not None:
-            out = out.unionByName(self.initial.select(*self.schema.fieldNames()).where(self.bucket().isin(fresh)))
-        return out
-
-    def read_manifest(self, manifest: dict[int, str]) -> DataFrame:
-        return self.read_buckets(manifest, list(range(self.buckets)))
-
-    def read_latest(self) -> DataFrame:
-        ids = self._manifest_ids()
-        return self.read_manifest(self._read_manifest(ids[-1]) if ids else {})
-
-    def touched(self, rows: DataFrame) -> list[int]:
-        """Buckets holding the keys of ``rows`` (at most ``buckets`` values)."""
-        return sorted(r[0] for r in rows.select(self.bucket().alias("_b")).distinct().collect())
-
-    def write(self, batch_id: int, rows: DataFrame, touched: list[int], previous: dict[int, str]) -> None:
-        """Stores ``rows`` as the new content of the ``touched`` buckets."""
-        import json
-        import uuid
-
-        folder = f"{self.root}/batch={batch_id}"
-        rows.select(*self.schema.fieldNames()).withColumn("_b", self.bucket()).write.mode("overwrite").partitionBy(
-            "_b"
-        ).parquet(folder)
-        fs, jvm = _fs(self.spark, self.root)
-        manifest = dict(previous)
-        for b in touched:
-            path = f"{folder}/_b={b}"
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
-                manifest[b] = path
-            elif self.initial is None:
-                manifest.pop(b, None)
-            else:
-                # An emptied bucket must not fall back to the initial rows.
-                empty = f"{folder}/_empty_{b}"
-                self._empty().write.mode("overwrite").parquet(empty)
-                manifest[b] = empty
-        dst = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/{batch_id}.json")
-        if fs.exists(dst):
-            # A batch that runs again touches the same buckets.
-            return
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/.{batch_id}.{uuid.uuid4().hex}")
-        out = fs.create(tmp, True)
-        try:
-            stored = {"buckets": self.buckets, "folders": {str(k): v for k, v in manifest.items()}}
-            out.write(bytearray(json.dumps(stored).encode("utf-8")))
-        finally:
-            out.close()
-        fs.rename(tmp, dst)
