@@ -13,7 +13,7 @@ from tests.brute import spark_rows
 from tests.duck import assert_same, connect
 from vocalytics.plans import change_logs as cl
 from vocalytics.sources.tables import read_raw
-from vocalytics.streaming import exchanges, jobs, updates
+from vocalytics.streaming import exchanges, jobs, model_counts, updates
 from vocalytics.streaming.sessions import sessions
 
 
@@ -170,3 +170,18 @@ def test_exchange_stream_in_any_order(spark, folder):
     commands.release(len(commands.chunks))
     interactions.release(len(interactions.chunks))
     assert_same(run(), connect(folder), exchanges.EXCHANGES_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_live_counts_equal_a_full_count_after_any_part_of_the_logs(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    users, devices = read_raw(spark, folder, "users"), read_raw(spark, folder, "devices")
+    feeds = {log: Feed(_split(f"{folder}/{log}.parquet", "change_id", 3, True)) for log in ("user_changes", "device_changes")}
+    state = tempfile.mkdtemp(prefix="counts-")
+    for released in ({"user_changes": 1, "device_changes": 2}, {"user_changes": 4, "device_changes": 2}, {"user_changes": 4, "device_changes": 4}):
+        con = connect(folder)
+        for log, n in released.items():
+            feeds[log].release(n)
+            con.execute(f"CREATE OR REPLACE VIEW {log} AS SELECT * FROM read_parquet('{feeds[log].dir}/*.parquet')")
+        out = model_counts.live_model_counts(users, devices, *(f.dir for f in feeds.values()), state, 1)
+        assert_same(out, con, model_counts.LIVE_MODEL_COUNTS_SQL)

@@ -117,12 +117,20 @@ class BatchLog:
             return self.spark.createDataFrame([], self.schema)
         return self._all().select(*self.schema.fieldNames())
 
-    def read_latest(self, key: str) -> DataFrame:
-        """The row of each ``key`` in the last batch that has it. A batch has one at most."""
+    def read_latest(self, *keys: str, before: int | None = None) -> DataFrame:
+        """The row of each combination of ``keys`` in the last batch that has it, of those
+        ``before`` one if given. A batch has one row at most."""
         if not self._exists():
             return self.spark.createDataFrame([], self.schema)
         row = F.max_by(F.struct(*self.schema.fieldNames()), "batch").alias("row")
-        return self._all().groupBy(F.col(key).alias("_key")).agg(row).select("row.*")
+        rows = self._all() if before is None else self._all().where(F.col("batch") < before)
+        return rows.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(row).select("row.*")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch was written to its end."""
+        path = f"{self.root}/batch={batch_id}/_SUCCESS"
+        fs, jvm = _fs(self.spark, path)
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
 
     def write(self, batch_id: int, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
