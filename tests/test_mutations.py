@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.brute import rows, spark_rows
 from vocalytics.operators.mutations import delete, removed_keys, update
-from vocalytics.plans import maintenance
+from vocalytics.plans import maintenance, stored_model
 from vocalytics.schema import LOAD_ORDER, SPECS
+from vocalytics.sources.model import StoredModel
 from vocalytics.sources.tables import new_folder, read_raw
 
 
@@ -107,15 +108,14 @@ def test_update_is_simultaneous(spark):
 
 
 def test_delete_all_counts(spark, folder):
-    tables = {s.name: read_raw(spark, folder, s.name) for s in LOAD_ORDER}
-    out = new_folder(spark, "test_delete_all")
-    report = {r["table_name"]: r for r in spark_rows(maintenance.delete_all_users(tables, out))}
-    assert report["users"]["rows_after"] == 0
-    assert report["skills"]["rows_after"] == report["skills"]["rows_before"]
+    model = StoredModel(spark, new_folder(spark, "test_delete_all"))
+    before = stored_model.adopt_tables(model, folder, [s.name for s in LOAD_ORDER])
+    after = stored_model.remove_users(model)
+    assert after.tables["users"].row_count == 0
+    assert after.tables["skills"] == before.tables["skills"]
     users = {r["user_id"] for r in rows(folder, "users")}
     orphan_devices = [r for r in rows(folder, "devices") if r["user_id"] not in users]
-    assert report["devices"]["rows_after"] == len(orphan_devices)
-    counters = dict(spark.read.parquet(f"{out}/key_counters.parquet").collect())
+    assert after.tables["devices"].row_count == len(orphan_devices)
     keys = {"users": "user_id", "skills": "skill_id", "devices": "device_id", "voice_commands": "command_id"}
     for table, key in (keys | {"interactions": "interaction_id"}).items():
-        assert counters[table] == max(r[key] for r in rows(folder, table) if r[key] is not None) + 1
+        assert after.next_id(table) == max(r[key] for r in rows(folder, table) if r[key] is not None) + 1

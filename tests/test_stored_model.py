@@ -1,5 +1,7 @@
 """Jobs on one stored model: steps that see each other, and complete inserts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,14 @@ def test_refused_accounts_free_their_email_and_leave_no_gap(spark):
     assert again == [("users", 7, 104, 104)]
     stored = model.snapshot().read("users").orderBy("user_id").collect()
     assert [r.user_id for r in stored] == [100, 101, 102, 103, 104] and stored[1].email == "n@x" + " " * 97
+
+
+def test_touches_of_devices_continue_one_log(spark, tiny):
+    model = StoredModel(spark, new_folder(spark, "model"))
+    stored_model.adopt_tables(model, tiny, ["devices"])
+    name = model.snapshot().read("devices").where("device_name is not null").first().device_name
+    once, twice = (stored_model.set_last_used(model, name, dt.datetime(2026, 12, day)) for day in (2, 3))
+    n = once.tables["device_usage_audit"].row_count
+    log = {r.audit_id: r for r in twice.read("device_usage_audit").collect()}
+    assert n and sorted(log) == list(range(1, 2 * n + 1))
+    assert log[n + 1].old_last_used == dt.datetime(2026, 12, 2)

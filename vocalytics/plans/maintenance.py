@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalytics.functions.text import ntz_literal
-from vocalytics.functions.times import utc_now
 from vocalytics.operators.mutations import delete, removed_keys, update
 from vocalytics.operators.scan import dense_number
 from vocalytics.plans.business import device_lookup
-from vocalytics.schema import DEVICE_USAGE_AUDIT, LOAD_ORDER, SEQUENCE_START, SPECS
+from vocalytics.schema import DEVICE_USAGE_AUDIT, LOAD_ORDER, SPECS
 from vocalytics.sources.tables import new_folder, read_raw, table_path, write_table
 
 
@@ -102,29 +101,6 @@ def retire_skills(tables: dict[str, DataFrame], where: Column, out: str) -> Data
     return deleted.unionByName(cleared)
 
 
-def next_keys(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """The next key of each table that numbers its rows: after the largest id
-    in it, and not below the start of its sequence."""
-    starts = {"interactions": 1} | SEQUENCE_START
-    last = {n: tables[n].agg(F.max(SPECS[n].primary_key[0])).first()[0] for n in starts}
-    return {n: start if last[n] is None else max(start, last[n] + 1) for n, start in starts.items()}
-
-
-def delete_all_users(tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Empties users with its referential actions firing. The key counter of
-    every numbered table goes on after the largest id ever issued."""
-    before = {n: tables[n].count() for n in tables}
-    counters = next_keys(tables)
-    m = delete(tables, "users", F.lit(True), LOAD_ORDER)
-    written = write_tables(m.tables, [s.name for s in LOAD_ORDER], out)
-    spark = tables["users"].sparkSession
-    spark.createDataFrame(list(counters.items()), "table_name string, next_id bigint").write.parquet(
-        table_path(out, "key_counters")
-    )
-    rows = [(n, before[n], written[n].count()) for n in [s.name for s in LOAD_ORDER]]
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
-
-
 def _raw(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {n: read_raw(spark, root, n) for n in names}
 
@@ -137,16 +113,6 @@ def run_delete_device(spark: SparkSession, root: str, name: str = "Kitchen Speak
     return removed
 
 
-def run_touch_device(
-    spark: SparkSession,
-    root: str,
-    name: str = "Bedroom Display",
-    ts: dt.datetime = dt.datetime(2026, 12, 2),
-    now: dt.datetime | None = None,
-) -> DataFrame:
-    return touch_devices(read_raw(spark, root, "devices"), name, ts, now or utc_now(), new_folder(spark, "touch_device"))
-
-
 def run_delete_cascade_users(spark: SparkSession, root: str) -> DataFrame:
     tables = _raw(spark, root, [s.name for s in LOAD_ORDER])
     return delete_users_cascade(tables, F.col("user_id") % 10 == 3, new_folder(spark, "delete_users"))
@@ -157,11 +123,6 @@ def run_retire_skills(spark: SparkSession, root: str) -> DataFrame:
     return retire_skills(tables, F.col("skill_id") % 10 == 0, new_folder(spark, "retire_skills"))
 
 
-def run_delete_all(spark: SparkSession, root: str) -> DataFrame:
-    tables = _raw(spark, root, [s.name for s in LOAD_ORDER])
-    return delete_all_users(tables, new_folder(spark, "delete_all"))
-
-
 # --- the same results in plain SQL, for checking ------------------------------------
 
 DELETE_DEVICE_SQL = """

@@ -8,15 +8,26 @@ ids that continue.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalytics.functions.times import utc_now
 from vocalytics.operators.constraints import cut_to_limits, over_limit
+from vocalytics.operators.mutations import delete
 from vocalytics.operators.scan import dense_number
 from vocalytics.plans.business import models_by_location
-from vocalytics.plans.change_logs import apply_device_changes, apply_user_changes, device_audit_rows, user_audit_rows
+from vocalytics.plans.change_logs import (
+    DEVICE_VALUE_COLUMNS,
+    USER_VALUE_COLUMNS,
+    apply_device_changes,
+    apply_user_changes,
+    clean_changes,
+    device_audit_rows,
+    screen_change_logs,
+    user_audit_rows,
+)
 from vocalytics.plans.loading import load, load_ctes
 from vocalytics.plans.maintenance import delete_devices_by_name, touch_devices
 from vocalytics.schema import DEVICES, LOAD_ORDER, SEQUENCE_START, SPECS, USERS, TableSpec
@@ -24,6 +35,14 @@ from vocalytics.sources.model import MODEL_TABLES, Snapshot, StoredModel
 from vocalytics.sources.tables import cut_lineage, new_folder, read_raw, table_path, write_table
 
 
+def adopt_tables(model: StoredModel, root: str, names: Iterable[str]) -> Snapshot:
+    """Makes raw tables of ``root`` the stored ones, unchecked and without a copy."""
+    step = model.step()
+    for name in names:
+        step.adopt(name, table_path(root, name))
+    return step.commit()
+
+
 def load_tables(model: StoredModel, root: str) -> Snapshot:
     """Replaces all data tables by the raw ones of ``root`` that keep the declared
     constraints, and empties the audit logs. Rejected rows are quarantined."""
@@ -55,14 +74,29 @@ def set_last_used(model: StoredModel, name: str, ts: dt.datetime, now: dt.dateti
     return step.commit()
 
 
-def apply_change_logs(model: StoredModel, user_changes: DataFrame, device_changes: DataFrame) -> Snapshot:
-    """Applies both change logs in arrival order, and logs each change."""
+def apply_change_logs(
+    model: StoredModel, user_changes: DataFrame | None = None, device_changes: DataFrame | None = None
+) -> Snapshot:
+    """Applies one or both change logs in arrival order, and logs each change."""
+    step = model.step()
+    if user_changes is not None:
+        users = step.before.read("users")
+        step.append("user_audit_log", user_audit_rows(users, user_changes, step.before.next_id("user_audit_log")))
+        step.replace("users", apply_user_changes(users, user_changes))
+    if device_changes is not None:
+        devices = step.before.read("devices")
+        step.append("device_usage_audit", device_audit_rows(devices, device_changes, step.before.next_id("device_usage_audit")))
+        step.replace("devices", apply_device_changes(devices, device_changes))
+    return step.commit()
+
+
+def remove_users(model: StoredModel) -> Snapshot:
+    """Removes all accounts and what depends on them. Tables that lose nothing keep
+    their files, and keys go on after the largest ever given out."""
     step = model.step()
-    users, devices = step.before.read("users"), step.before.read("devices")
-    step.append("user_audit_log", user_audit_rows(users, user_changes, step.before.next_id("user_audit_log")))
-    step.append("device_usage_audit", device_audit_rows(devices, device_changes, step.before.next_id("device_usage_audit")))
-    step.replace("users", apply_user_changes(users, user_changes))
-    step.replace("devices", apply_device_changes(devices, device_changes))
+    deleted = delete({s.name: step.before.read(s.name) for s in LOAD_ORDER}, "users", F.lit(True), LOAD_ORDER)
+    for name in deleted.changed:
+        step.replace(name, deleted.tables[name])
     return step.commit()
 
 
@@ -82,6 +116,76 @@ def insert_users(model: StoredModel, users: DataFrame) -> Snapshot:
     return step.commit()
 
 
+def _model_of(spark: SparkSession, root: str, *names: str) -> StoredModel:
+    model = StoredModel(spark, new_folder(spark, "model"))
+    adopt_tables(model, root, names)
+    return model
+
+
+def _apply_user_log(spark: SparkSession, root: str) -> Snapshot:
+    return apply_change_logs(_model_of(spark, root, "users"), user_changes=read_raw(spark, root, "user_changes"))
+
+
+def _apply_device_log(spark: SparkSession, root: str) -> Snapshot:
+    return apply_change_logs(_model_of(spark, root, "devices"), device_changes=read_raw(spark, root, "device_changes"))
+
+
+def run_apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts after all changes, which are logged in the same step."""
+    return _apply_user_log(spark, root).read("users")
+
+
+def run_apply_device_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The devices after all changes, which are logged in the same step."""
+    return _apply_device_log(spark, root).read("devices")
+
+
+def run_user_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The log of account updates after all changes were applied."""
+    return _apply_user_log(spark, root).read("user_audit_log")
+
+
+def run_device_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The log of device use after all changes were applied."""
+    return _apply_device_log(spark, root).read("device_usage_audit")
+
+
+def run_screen_change_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The changes that break a rule. They are quarantined, and the others applied."""
+    users, devices, user_changes, device_changes = (
+        read_raw(spark, root, t) for t in ("users", "devices", "user_changes", "device_changes")
+    )
+    out = new_folder(spark, "screen_change_logs")
+    flagged = write_table(screen_change_logs(user_changes, device_changes, users, devices), table_path(out, "quarantine"))
+    clean = (
+        clean_changes(user_changes, "user_changes", users, "user_id", USER_VALUE_COLUMNS),
+        clean_changes(device_changes, "device_changes", devices, "device_id", DEVICE_VALUE_COLUMNS),
+    )
+    passed = (write_table(rows, table_path(out, name)) for name, rows in zip(("user_changes", "device_changes"), clean, strict=True))
+    apply_change_logs(_model_of(spark, root, "users", "devices"), *passed)
+    return flagged
+
+
+def run_touch_device(
+    spark: SparkSession,
+    root: str,
+    name: str = "Bedroom Display",
+    ts: dt.datetime = dt.datetime(2026, 12, 2),
+    now: dt.datetime | None = None,
+) -> DataFrame:
+    """Marks the devices of this name as used at ``ts`` and returns the log of it."""
+    return set_last_used(_model_of(spark, root, "devices"), name, ts, now).read("device_usage_audit")
+
+
+def run_delete_all(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each table before and after all accounts are removed."""
+    names = [s.name for s in LOAD_ORDER]
+    model = _model_of(spark, root, *names)
+    before, after = model.snapshot(), remove_users(model)
+    rows = [(n, before.tables[n].row_count, after.tables[n].row_count) for n in names]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
 def run_script(spark: SparkSession, root: str) -> DataFrame:
     """Loads the raw tables, deletes the discontinued kitchen speakers, marks bedroom
     displays as used, applies the change logs, wipes all tables and inserts the
