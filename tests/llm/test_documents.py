@@ -225,3 +225,22 @@ def test_quality_on_held_out_documents(spark, odd, none):
     scores = [r[0] for r in odd.select(model.score("text")).collect()]
     assert all(0 <= s <= 1 for s in scores)
     assert fit_quality(none, labels).scores(np.zeros((1, 9))).tolist() == [0.5]
+
+
+def test_long_secrets_and_more_forms_of_numbers_get_pseudonyms(spark):
+    # Numbers, addresses and credentials made up for the test.
+    values = [
+        "0123456789abcdef" * 20, "F0" * 4000, "+33 6 12 34 56 78", "+4915112345678", "030 1234567", "06 12 34 56 78", "+44 (0)20 7946 0018",
+        "2001:db8::ff00:42:8329", "fe80::1", "2001:0db8:0000:0000:0000:ff00:0042:8329", "AKIA" + "A1B2C3D4E5F6G7H8", "ghp_" + "aB3dE6gH9k" * 4,
+    ]
+    plain = ["std::vector and feed::me at 12:30:45", "in 2024 and 2025", "01 02 03", "1.5 + 2 = 3.5", "sk_live_ is a prefix"]
+    docs = spark.createDataFrame([(k, f"Ask {v}, or not.") for k, v in enumerate(values + plain)], "doc_id long, text string")
+    found = pseudonymize(docs, "kept to ourselves")
+    new = [r.text for r in found.orderBy("doc_id").collect()]
+    for old, text in zip(values, new, strict=False):
+        assert text.startswith("Ask ") and text.endswith(", or not.") and len(text) == len(old) + 13
+        assert old not in text and [c.isalnum() for c in text[4:-9]] == [c.isalnum() for c in old]
+    assert new[len(values):] == [f"Ask {v}, or not." for v in plain]
+    assert new[10][4:8] == "AKIA" and new[2].startswith("Ask +33 ")
+    plan = found._jdf.queryExecution()
+    assert "kept to ourselves" not in plan.toString() + plan.executedPlan().treeString()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,12 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret set as ``vocalytics.pseudonym.key``. Without one, a fixed key
-    keeps results comparable, but gives no protection."""
-    return spark.conf.get("vocalytics.pseudonym.key", "unset")
+    """The secret set as ``vocalytics.pseudonym.secret``. Without one, the session
+    draws its own: pseudonyms then link texts within the session alone."""
+    name = "vocalytics.pseudonym.secret"
+    if not spark.conf.get(name, ""):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
