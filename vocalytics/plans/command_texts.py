@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,36 +12,65 @@ from vocalytics.functions.text import normalize_text
 from vocalytics.sources.tables import new_folder, read_raw, write_table
 
 
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """The distinct words of each text, rarest first, with their number and ``marks``.
+
+    Every word flips one of 256 bits, so two texts differ in as many marks as words at most.
+    """
+    words = texts.select("id", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+    uses = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
+    rarest = F.transform(F.sort_array(F.collect_list(F.struct("uses", "word"))), lambda x: x["word"]).alias("words")
+    bit, part = F.expr("shiftleft(1L, CAST(xxhash64(word) & 63 AS INT))"), F.expr("shiftright(xxhash64(word), 6) & 3")
+    marks = [F.bit_xor(F.when(part == k, bit).otherwise(F.lit(0))).alias(f"marks{k}") for k in range(4)]
+    return words.join(uses, "word").groupBy("id").agg(rarest, *marks).withColumn("size", F.size("words"))
+
+
+def _close_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Ids of the pairs of sets that can be similar enough, each once, the smaller set first.
+
+    Similar sets share one of their rarest words: all but so many as they must have in
+    common, and one. Where they first do, enough words must follow in both. Only
+    numbers are compared here, as texts of everyday words meet very often.
+    """
+    t, slack = min_similarity, F.lit(1e-9)  # Rounding must not cost a word.
+
+    def rare(needed: float) -> DataFrame:
+        n = (F.col("size") - F.ceil(F.col("size") * F.lit(needed) - slack) + 1).cast("int")
+        marks = [f"marks{k}" for k in range(4)]
+        # Few bytes make many pairs, so the tasks are not merged by size.
+        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return sets.select("id", "size", *marks, F.posexplode(F.slice("words", F.lit(1), n)).alias("at", "word")).repartition(tasks, "word")
+
+    a, b = rare(2 * t / (1 + t)).alias("a"), rare(t).alias("b")
+    both = F.col("a.size") + F.col("b.size")
+    smaller = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.id") < F.col("b.id")))
+    apart = reduce(add, (F.bit_count(F.col(f"a.marks{k}").bitwiseXOR(F.col(f"b.marks{k}"))) for k in range(4)))
+    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    near = (F.col("a.word") == F.col("b.word")) & smaller & (apart <= both * F.lit((1 - t) / (1 + t)) + slack)
+    near &= left >= both * F.lit(t / (1 + t)) - slack
+    return a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def similar_commands(commands: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """Pairs of different normalized texts that share most of their words.
 
-    The similarity is the number of distinct words in both by that in either. Two
-    texts can only reach it if they share one of their rarest words: all but so many
-    as they must have in common, and one. So only texts with such a word in common
-    are compared, and frequent words join nothing. No pair is missed.
+    The similarity is the number of distinct words in both by that in either. Texts
+    are compared word by word only where their rarest words and a digest of all their
+    words leave it open. No pair is missed.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0, and 1 at most")
     spark = commands.sparkSession
-    texts = commands.select(normalize_text("command_text").alias("text")).where("text != ''").distinct()
-    words = write_table(texts.select("text", F.explode(F.array_distinct(F.split("text", " "))).alias("word")), new_folder(spark, "command_words"))
-    uses = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
-    rarest = F.transform(F.sort_array(F.collect_list(F.struct("uses", "word"))), lambda x: x["word"]).alias("words")
-    sets = words.join(uses, "word").groupBy("text").agg(rarest).withColumn("size", F.size("words"))
-    # Rounding must not cost a word.
-    needed = F.ceil(F.col("size") * F.lit(min_similarity) - F.lit(1e-9))
-    sets = sets.withColumn("rare", F.slice("words", 1, (F.col("size") - needed + 1).cast("int")))
-    sets = write_table(sets, new_folder(spark, "command_word_sets"))
-    a, b = (sets.withColumn("word", F.explode("rare")).alias(side) for side in "ab")
-    near = (F.col("a.word") == F.col("b.word")) & (F.col("a.text") < F.col("b.text"))
-    near &= F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * F.lit(min_similarity) - F.lit(1e-9)
-    # A pair with several rare words in common meets at the first of them.
-    near &= F.col("a.word") == F.get(F.array_intersect("a.rare", "b.rare"), F.lit(0))
-    shared = F.size(F.array_intersect("a.words", "b.words"))
-    pairs = a.join(b, near).select(
-        F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"),
-        (shared / (F.col("a.size") + F.col("b.size") - shared)).alias("similarity"),
-    )
+    texts = commands.select("command_text").distinct().select(normalize_text("command_text").alias("text")).where("text != ''").distinct()
+    texts = write_table(texts.withColumn("id", F.monotonically_increasing_id()), new_folder(spark, "command_texts"))
+    sets = write_table(_word_sets(texts), new_folder(spark, "command_word_sets"))
+    close = write_table(_close_sets(sets, min_similarity), new_folder(spark, "close_commands"))
+    known = texts.join(sets, "id")
+    for side in "ab":
+        close = close.join(known.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"), F.col("words").alias(f"words_{side}")), side)
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    similarity = shared / (F.size("words_a") + F.size("words_b") - shared)
+    pairs = close.select(F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"), similarity.alias("similarity"))
     return pairs.where(F.col("similarity") >= F.lit(min_similarity))
 
 
