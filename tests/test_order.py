@@ -28,3 +28,10 @@ def test_models_by_location_order(spark):
     assert got == [
         ("Bern", "m", 1), ("Oslo", "z", 2), ("Oslo", "k", 1), ("Oslo", "m", 1), ("Oslo", None, 1), (None, "a", 1)
     ]
+
+
+def test_equal_device_command_pairs_are_repeated_in_order(spark):
+    devices = spark.createDataFrame([(1, "b")] * 3 + [(2, "a"), (2, "b"), (3, "c")], "user_id long, device_name string")
+    commands = spark.createDataFrame([(1, "x")] * 5 + [(2, "x")] * 2 + [(2, "w")], "user_id long, command_text string")
+    got = [tuple(r) for r in business.device_command_pairs(devices, commands, rows_per_piece=4).collect()]
+    assert got == [("a", "w")] + [("a", "x")] * 2 + [("b", "w")] + [("b", "x")] * 17

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalytics.functions.text import char_length
-from vocalytics.sources.tables import read_table
+from vocalytics.sources.tables import new_folder, read_table, write_table
 
 USER_COLUMNS = ["user_id", "name", "email", "registration_date", "device_type", "location"]
 DEVICE_COLUMNS = ["device_id", "device_name", "device_model", "user_id", "last_used", "purchase_date"]
 
+#: Rows that one task repeats and writes, about.
+_ROWS_PER_RANGE = 5_000_000
+
 USER_DEVICES_VIEW = "user_devices"
 USER_DEVICE_INFO_VIEW = "user_device_info"
 
@@ -160,22 +163,32 @@ def distinct_user_commands(
     )
 
 
-def device_command_pairs(devices: DataFrame, commands: DataFrame, collation: str | None = None) -> DataFrame:
+def device_command_pairs(
+    devices: DataFrame, commands: DataFrame, collation: str | None = None, rows_per_piece: int = 10_000
+) -> DataFrame:
     """Every device beside every command its owner spoke, sorted by device
     name and command text, nulls last: by code point, or by ``collation``
-    (for example ``"UNICODE"`` or ``"UTF8_LCASE"``) when one is given."""
-    d = devices.select("user_id", "device_name")
-    c = commands.select("user_id", "command_text")
+    (for example ``"UNICODE"`` or ``"UTF8_LCASE"``) when one is given.
+
+    Equal rows are counted, and only their counts are joined and sorted. Large
+    counts are cut into pieces first, so that several tasks repeat their rows.
+    """
+    d = devices.groupBy("user_id", "device_name").agg(F.count(F.lit(1)).alias("_devices"))
+    c = commands.groupBy("user_id", "command_text").agg(F.count(F.lit(1)).alias("_commands"))
+    counts = d.join(c, "user_id").groupBy("device_name", "command_text").agg(F.sum(F.col("_devices") * F.col("_commands")).alias("_n"))
+    counts = write_table(counts, new_folder(devices.sparkSession, "device_command_counts"))
+    rows = counts.agg(F.sum("_n")).first()[0] or 0
 
     def key(name: str):
         col = F.col(name) if collation is None else F.collate(F.col(name), collation)
         return col.asc_nulls_last()
 
-    return (
-        d.join(c, "user_id")
-        .select("device_name", "command_text")
-        .orderBy(key("device_name"), key("command_text"))
-    )
+    size = F.lit(rows_per_piece)
+    pieces = counts.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / size))))
+    pieces = pieces.withColumn("_rows", F.least(size, F.col("_n") - F.col("_piece") * size).cast("int"))
+    order = [key("device_name"), key("command_text"), F.col("_piece")]
+    ranges = pieces.repartitionByRange(rows // _ROWS_PER_RANGE + 2, *order).sortWithinPartitions(*order)
+    return ranges.select("device_name", "command_text", F.explode(F.array_repeat(F.lit(True), F.col("_rows")))).drop("col")
 
 
 def devices_in_locations(
