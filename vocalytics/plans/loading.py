@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocalytics.operators.constraints import cut_to_limits, over_limit
 from vocalytics.schema import AUDIT_TABLES, LOAD_ORDER, SPECS, TableSpec
 from vocalytics.sources.tables import (
     TableStore,
-    cut_lineage,
     empty_table,
     new_folder,
     read_raw,
@@ -46,27 +45,35 @@ def _flag_join(df: DataFrame, keys: DataFrame, left: list[str], right: list[str]
 
 def judge(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
     """Collapsed rows of ``raw`` with the cut applied and ``rules``: the
-    names of the rules each row breaks (empty when it loads)."""
-    cols = spec.column_names
-    rows = raw.select(*cols).distinct()
+    names of the rules each row breaks (empty when it loads).
+
+    Whole rows move once, to the others of their key. References are checked on
+    their own column, and rows are joined only with the few that lead nowhere.
+    """
+    spark, cols, pk = raw.sparkSession, spec.column_names, list(spec.primary_key)
+    rows = raw.select(*cols).repartition(*pk).distinct()
     rows = rows.withColumn(
         "_length", _any([F.coalesce(over_limit(c, n), F.lit(False)) for c, n in spec.lengths.items()])
     )
     rows = cut_to_limits(rows, spec)
     rows = rows.withColumn("_not_null", _any([F.col(c).isNull() for c in spec.not_null]))
-    pk = list(spec.primary_key)
-    dup = rows.groupBy(*pk).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    rows = _flag_join(rows, dup, pk, pk, "_primary_key")
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in pk])
+    rows = rows.withColumn("_primary_key", keyed & (F.count(F.lit(1)).over(Window.partitionBy(*pk)) > 1))
     unique_flags = []
+    if spec.unique:
+        rows = write_table(rows, new_folder(spark, "collapsed_rows"))
     for i, c in enumerate(spec.unique):
         clash = rows.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        rows = _flag_join(rows, clash, [c], [c], f"_unique{i}")
+        rows = _flag_join(rows, write_table(clash.select(c), new_folder(spark, "clashes")), [c], [c], f"_unique{i}")
         unique_flags.append(F.col(f"_unique{i}"))
     fk_flags = []
     for i, fk in enumerate(spec.foreign_keys):
-        parent = parents[fk.parent]
-        rows = _flag_join(rows, parent, [fk.column], [fk.parent_column], f"_ref{i}")
-        fk_flags.append(F.col(fk.column).isNotNull() & ~F.col(f"_ref{i}"))
+        known = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        used = raw.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+        # Stored, their size is known, and Spark sends them to the rows and not the rows to them.
+        unknown = write_table(used.join(known, fk.column, "left_anti"), new_folder(spark, "unknown_references"))
+        rows = _flag_join(rows, unknown, [fk.column], [fk.column], f"_ref{i}")
+        fk_flags.append(F.col(f"_ref{i}"))
     checks = {
         "length": F.col("_length"),
         "not_null": F.col("_not_null"),
@@ -85,7 +92,7 @@ def load(
     ``<out>/quarantine/<table>.parquet``. Returns both, read back; when
     ``stats`` is given it receives the distinct, loaded and quarantined
     row counts from one aggregate over the judged rows."""
-    judged = cut_lineage(judge(raw, spec, parents))
+    judged = write_table(judge(raw, spec, parents), new_folder(raw.sparkSession, "judged_rows"))
     if stats is not None:
         r = judged.agg(
             F.count(F.lit(1)).alias("distinct"),
