@@ -227,3 +227,17 @@ def test_update_checked_refuses_new_violations(spark):
         checks.update_checked(tables, "users", {"email": F.lit("bo@x")}, F.col("user_id") == 121)
     renamed = checks.update_checked(tables, "users", {"name": F.lit("Anna")}, F.col("user_id") == 121)
     assert renamed["users"].where("name = 'Anna'").count() == 1
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    # Made-up interactions: a repeat, a key with two rows, and references that lead nowhere.
+    rows = [(1, 7, 5, 9), (1, 7, 5, 9), (2, 7, 5, None), (2, 7, 5, 9), (3, 8, 5, 9), (4, 7, 5, None), (5, 7, 6, 8)]
+    raw = spark.createDataFrame(rows, "interaction_id long, user_id long, command_id long, skill_id long")
+    raw = raw.selectExpr("*", "1 AS duration", "DATE'2026-01-02' AS interaction_date")
+    parents = {n: spark.createDataFrame([(k,)], f"{c} long") for n, c, k in (("users", "user_id", 7), ("voice_commands", "command_id", 5), ("skills", "skill_id", 9))}
+    judged = loading.judge(raw, SPECS["interactions"], parents)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(interaction_id") == 1
+    assert sorted((r.interaction_id, r.rules) for r in judged.collect()) == [
+        (1, []), (2, ["primary_key"]), (2, ["primary_key"]), (3, ["foreign_key"]), (4, []), (5, ["foreign_key"])
+    ]
