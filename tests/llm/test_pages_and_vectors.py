@@ -55,6 +55,23 @@ def test_neighbours_decide_on_boxes_that_may_be_text(spark):
     assert {r.page_id: r.text for r in found} == {k: f"Town {k}\nTown {k} and guilds" for k in range(40)}
 
 
+def test_every_page_is_compared_with_its_neighbour(spark):
+    marked = "<nav><p>Menu</p><p>Help</p></nav><article><p>Ingredients</p><p>Cake {0}</p></article><footer>Imprint {1}</footer>"
+    plain = "<p>Menu</p><p>Cake {0}</p><p>Imprint {1}</p>"
+    pages = [(k, f"http://a.example/{k:02}", marked.format(k, k // 2)) for k in range(30)]
+    pages += [(k, f"http://b.example/{k:02}", plain.format(k, k // 2)) for k in range(30, 60)]
+    pages += [(60, None, plain.format(1, 1)), (61, "http://c.example/", marked.format(1, 1))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for size in (3, 2_000):
+        found = {r.page_id: r for r in main_text(frame, pages_per_range=size).collect()}
+        assert len(found) == 62
+        # The page before decides, and the first of a host has only the one after it.
+        assert [found[k].n_shared for k in range(30)] == [4] + [3 + k % 2 for k in range(1, 30)]
+        assert [found[k].text for k in range(30)] == [f"Ingredients\nCake {k}" for k in range(30)]
+        assert [found[k].text for k in range(31, 60)] == [f"Cake {k}" + f"\nImprint {k // 2}" * (k % 2 == 0) for k in range(31, 60)]
+        assert (found[30].text, found[60].n_shared, found[61].n_shared) == ("Cake 30", 0, 0)
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(900, 8)).astype(np.float32)
