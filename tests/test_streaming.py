@@ -172,6 +172,21 @@ def test_exchange_stream_in_any_order(spark, folder):
     assert_same(run(), connect(folder), exchanges.EXCHANGES_SQL)
 
 
+def test_exchanges_keep_no_state_in_memory_and_are_filed_by_arrival(spark, folder):
+    commands = Feed(_split(f"{folder}/voice_commands.parquet", "command_ts", 2, True))
+    interactions = Feed(_split(f"{folder}/interactions.parquet", "user_id", 1, False))
+    state = tempfile.mkdtemp(prefix="exchanges-")
+    interactions.release(1)
+    found = []
+    for released in (1, 2, 3):
+        commands.release(released)
+        found.append(exchanges.exchange_stream(spark, commands.dir, interactions.dir, f"{state}/out", f"{state}/ck").count())
+    batches = [spark.read.parquet(f"{state}/out/batch={k}").count() for k in range(3)]
+    # The third file only repeats commands.
+    assert batches == [found[0], found[1] - found[0], 0] and 0 < found[0] < found[1] == found[2]
+    assert not [name for name, _, _ in os.walk(state) if name.endswith("/state")]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_live_counts_equal_a_full_count_after_any_part_of_the_logs(spark, data_dir, name):
     folder = f"{data_dir}/{name}"
