@@ -172,7 +172,7 @@ def test_exchange_stream_in_any_order(spark, folder):
     assert_same(run(), connect(folder), exchanges.EXCHANGES_SQL)
 
 
-def test_exchanges_keep_no_state_in_memory_and_are_filed_by_arrival(spark, folder):
+def test_exchanges_are_filed_by_arrival_and_keep_no_other_state(spark, folder):
     commands = Feed(_split(f"{folder}/voice_commands.parquet", "command_ts", 2, True))
     interactions = Feed(_split(f"{folder}/interactions.parquet", "user_id", 1, False))
     state = tempfile.mkdtemp(prefix="exchanges-")
@@ -200,3 +200,11 @@ def test_live_counts_equal_a_full_count_after_any_part_of_the_logs(spark, data_d
             con.execute(f"CREATE OR REPLACE VIEW {log} AS SELECT * FROM read_parquet('{feeds[log].dir}/*.parquet')")
         out = model_counts.live_model_counts(users, devices, *(f.dir for f in feeds.values()), state, 1)
         assert_same(out, con, model_counts.LIVE_MODEL_COUNTS_SQL)
+
+
+def test_live_counts_and_audits_keep_no_state_beside_their_tables(spark, tiny):
+    users, devices = read_raw(spark, tiny, "users"), read_raw(spark, tiny, "devices")
+    logs, state = [f"{tiny}/{log}.parquet" for log in ("user_changes", "device_changes")], tempfile.mkdtemp(prefix="counts-")
+    assert_same(model_counts.live_model_counts(users, devices, *logs, f"{state}/counts"), connect(tiny), model_counts.LIVE_MODEL_COUNTS_SQL)
+    assert updates.user_audit_stream(spark, users, logs[0], f"{state}/users").count() > 0
+    assert not [name for name, _, _ in os.walk(state) if name.endswith("/state")]

@@ -1,124 +1,55 @@
 """Devices per city and model, kept current from changes of accounts and devices.
 
-Spark keeps the owner and model of each device, and for each account its city and how
-many devices of each model it has. A change of a device becomes one device less for the
-account that had it and one more for the next; a change of a city moves the account's
-counts. So a batch costs what it changes, however many devices are stored.
+The last owner, model and city that changes assigned are stored by batch. A batch
+compares devices and accounts before and after it: a device with a new owner or model
+leaves one group and joins another, and so does each device of an account with a new
+city. Only these devices are counted, and only the groups that they leave or join are
+stored again.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from vocalytics.plans.business import models_by_location
 from vocalytics.schema import DEVICE_CHANGES, DEVICES, USER_CHANGES, USERS
 from vocalytics.sources.tables import new_folder, read_raw, table_path
-from vocalytics.streaming.state import BatchLog, keep_state_on_disk, read_stream
+from vocalytics.streaming.state import BatchLog, read_stream
 from vocalytics.streaming.updates import device_audit_stream, user_audit_stream
 
-_MOVES = "user_id long, change_id long, location string, device_model string, n long"
-_DELTAS = "location string, device_model string, n long"
-
-
-class _Stored(StatefulProcessor):
-    """Keeps one text per key, which starts as the ``stored`` column of the key's first state."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("state", "last long, stored string")
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
-        self.state.update((-1, initialState["stored"]))
-
-    def close(self) -> None:
-        pass
-
-
-class DeviceMoves(_Stored):
-    """Turns the changes of a device into what its accounts lose and gain. Changes
-    arrive by ``change_id``; one that isn't above the last is a redelivery."""
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        if not self.state.exists():
-            return
-        last, stored = self.state.get()
-        before = [(r["user_id"], r["device_model"], r["n"]) for r in json.loads(stored)]
-        after = before
-        for row in sorted(rows, key=lambda r: r["change_id"]):
-            if row["change_id"] > last:
-                last, sets = row["change_id"], row["assigned"]
-                after = [
-                    (row["user_id"] if "user_id" in sets else owner, row["device_model"] if "device_model" in sets else model, n)
-                    for owner, model, n in after
-                ]
-        self.state.update((last, json.dumps([{"user_id": u, "device_model": m, "n": n} for u, m, n in after])))
-        moved: Counter = Counter()
-        for sign, side in ((-1, before), (1, after)):
-            for owner, model, n in side:
-                moved[owner, model] += sign * n
-        for (owner, model), n in moved.items():
-            if n and owner is not None:
-                yield Row(user_id=owner, change_id=None, location=None, device_model=model, n=n)
-
-
-class CityCounts(_Stored):
-    """Turns an account's changes of city, and the devices it loses and gains, into
-    changes of the counts per city and model."""
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        if not self.state.exists():
-            return
-        last, stored = self.state.get()
-        cities, models = json.loads(stored).values()
-        cities = Counter({c["location"]: c["n"] for c in cities})
-        models = Counter({m["device_model"]: m["n"] for m in models})
-        counts = Counter({(c, m): -k * n for c, k in cities.items() for m, n in models.items()})
-        latest = None
-        for row in rows:
-            if row["change_id"] is None:
-                models[row["device_model"]] += row["n"]
-            elif row["change_id"] > last:
-                last, latest = row["change_id"], row
-        if latest is not None:
-            cities = Counter({latest["location"]: cities.total()})
-        for c, k in cities.items():
-            for m, n in models.items():
-                counts[c, m] += k * n
-        kept = {
-            "cities": [{"location": c, "n": k} for c, k in cities.items()],
-            "models": [{"device_model": m, "n": n} for m, n in models.items() if n],
-        }
-        self.state.update((last, json.dumps(kept)))
-        for (city, model), n in counts.items():
-            if n:
-                yield Row(location=city, device_model=model, n=n)
-
-
-def _listed(*columns: str) -> Column:
-    return F.collect_list(F.struct(*columns))
-
-
-def _text(value: Column) -> Column:
-    return F.to_json(value, {"ignoreNullFields": "false"})
-
-
-def _device_states(devices: DataFrame) -> DataFrame:
-    rows = devices.where("device_id is not null").groupBy("device_id", "user_id", "device_model").agg(F.count(F.lit(1)).alias("n"))
-    return rows.groupBy("device_id").agg(_text(_listed("user_id", "device_model", "n")).alias("stored"))
-
-
-def _account_states(users: DataFrame, devices: DataFrame) -> DataFrame:
-    cities = users.where("user_id is not null").groupBy("user_id", "location").agg(F.count(F.lit(1)).alias("n"))
-    cities = cities.groupBy("user_id").agg(_listed("location", "n").alias("cities"))
-    models = devices.groupBy("user_id", "device_model").agg(F.count(F.lit(1)).alias("n"))
-    models = models.groupBy("user_id").agg(_listed("device_model", "n").alias("models"))
-    both = cities.join(models, "user_id", "left")
-    return both.select("user_id", _text(F.struct("cities", F.coalesce("models", F.array()).alias("models"))).alias("stored"))
+
+
+def _last_assigned(changes: DataFrame, *columns: str) -> list[Column]:
+    """For each column, the last change that assigned it and the value, as a structure."""
+    return [F.max(F.when(F.array_contains("assigned", c), F.struct("change_id", changes[c].alias("value")))).alias(c) for c in columns]
+
+
+def _before_and_after(table: DataFrame, log: BatchLog, batch_id: int, key: str, *columns: str) -> DataFrame:
+    """``key`` and each column as ``old_`` and ``new_``: before and after a batch of changes."""
+    earlier = [F.max(F.when(F.col("batch") < batch_id, F.col(c))).alias(f"old_{c}") for c in columns]
+    assigned = log.read_with_batch(batch_id).groupBy(key).agg(*earlier, *(F.max(c).alias(f"new_{c}") for c in columns))
+    rows = table.select(key, *(F.col(c).alias(f"stored_{c}") for c in columns)).join(assigned.withColumnRenamed(key, "_key"), F.col(key) == F.col("_key"), "left")
+    sides = [(side, c) for side in ("old", "new") for c in columns]
+    return rows.select(key, *(
+        F.when(F.col(f"{side}_{c}").isNull(), F.col(f"stored_{c}")).otherwise(F.col(f"{side}_{c}.value")).alias(f"{side}_{c}") for side, c in sides
+    ))
+
+
+def _moved(devices: DataFrame, users: DataFrame) -> DataFrame:
+    """A row of -1 for each device that leaves a group of city and model, and of 1 for each that joins one."""
+    stays = F.col("old_user_id").eqNullSafe(F.col("new_user_id")) & F.col("old_device_model").eqNullSafe(F.col("new_device_model"))
+    cities = users.withColumnRenamed("user_id", "owner")
+    moving = cities.where(~F.col("old_location").eqNullSafe(F.col("new_location")))
+    parts = []
+    for side, n in (("old", -1), ("new", 1)):
+        for part, owners in ((devices.where(~stays), cities), (devices.where(stays), moving)):
+            rows = part.join(owners, F.col(f"{side}_user_id") == F.col("owner"))
+            parts.append(rows.select(F.col(f"{side}_location").alias("location"), F.col(f"{side}_device_model").alias("device_model"), F.lit(n).alias("n")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def live_model_counts(
@@ -134,32 +65,40 @@ def live_model_counts(
     its own group, and repeated rows of a table count as often as they are there.
     """
     spark = users.sparkSession
-    keep_state_on_disk(spark)
     groups = ["location", "device_model"]
     start = models_by_location(devices, users)
     counts = BatchLog(spark, f"{state_root}/counts", start.schema)
     if not counts.has(-1):
         counts.write(-1, start)
 
-    moves = read_stream(spark, device_changes, DEVICE_CHANGES.struct, max_files_per_trigger)
-    moves = moves.where(F.arrays_overlap("assigned", F.array(F.lit("user_id"), F.lit("device_model")))).groupBy("device_id")
-    moves = moves.transformWithState(DeviceMoves(), _MOVES, "Append", "None", _device_states(devices).groupBy("device_id"))
+    owners = read_stream(spark, device_changes, DEVICE_CHANGES.struct, max_files_per_trigger)
+    owners = owners.where(F.arrays_overlap("assigned", F.array(F.lit("user_id"), F.lit("device_model"))))
+    owners = owners.select("change_id", "assigned", "device_id", "user_id", "device_model")
     cities = read_stream(spark, user_changes, USER_CHANGES.struct, max_files_per_trigger)
-    cities = cities.where(F.array_contains("assigned", "location")).select(
-        "user_id", "change_id", "location", F.lit(None).cast("string").alias("device_model"), F.lit(None).cast("long").alias("n")
-    )
-    changed = moves.unionByName(cities).groupBy("user_id").transformWithState(
-        CityCounts(), _DELTAS, "Append", "None", _account_states(users, devices).groupBy("user_id")
-    )
+    cities = cities.where(F.array_contains("assigned", "location")).select("change_id", "assigned", "user_id", "location")
+    # Only changes of accounts have no device, as each change names what it changes.
+    changes = owners.unionByName(cities, allowMissingColumns=True)
+
+    def assigned(table: DataFrame, key: str, *columns: str) -> BatchLog:
+        fields = ", ".join(f"{c} struct<change_id: long, value: {table.schema[c].dataType.simpleString()}>" for c in columns)
+        return BatchLog(spark, f"{state_root}/assigned_{key}", StructType.fromDDL(f"{key} long, {fields}"))
+
+    of_devices, of_users = assigned(devices, "device_id", "user_id", "device_model"), assigned(users, "user_id", "location")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*groups).agg(F.sum("n").alias("d")).where("d != 0")
+        of_devices.write(batch_id, batch.where("device_id is not null").groupBy("device_id").agg(*_last_assigned(batch, "user_id", "device_model")))
+        of_users.write(batch_id, batch.where("device_id is null").groupBy("user_id").agg(*_last_assigned(batch, "location")))
+        moved = _moved(
+            _before_and_after(devices, of_devices, batch_id, "device_id", "user_id", "device_model"),
+            _before_and_after(users, of_users, batch_id, "user_id", "location"),
+        )
+        delta = moved.groupBy(*groups).agg(F.sum("n").alias("d")).where("d != 0")
         old = counts.read_latest(*groups, before=batch_id).toDF("_location", "_model", "device_count")
         same = F.col("location").eqNullSafe(F.col("_location")) & F.col("device_model").eqNullSafe(F.col("_model"))
         new = (F.coalesce("device_count", F.lit(0)) + F.col("d")).cast("long").alias("device_count")
         counts.write(batch_id, delta.join(old, same, "left").select(*groups, new))
 
-    query = changed.writeStream.foreachBatch(process).outputMode("append").option("checkpointLocation", f"{state_root}/_checkpoint")
+    query = changes.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_root}/_checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
     return counts.read_latest(*groups).where("device_count > 0")
 

@@ -1,131 +1,74 @@
 """Streams of updates that keep a table and its audit log current.
 
-Spark keeps the last value that was assigned to each column of a key, as state of the
-query. A change is passed on together with what the key held before it, so each batch
-only has to number its audit rows and write them as a folder of its own.
+Each batch of changes is applied to the rows it names, as the batches before left them,
+by the same operators as a whole change log. The changed rows and the audit rows are
+stored in folders of the batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from vocalytics.operators.scan import dense_number
-from vocalytics.plans.change_logs import DEVICE_VALUE_COLUMNS, USER_VALUE_COLUMNS
+from vocalytics.plans.change_logs import apply_device_changes, apply_user_changes, device_audit_rows, user_audit_rows
 from vocalytics.schema import DEVICE_CHANGES, DEVICE_USAGE_AUDIT, DEVICES, USER_AUDIT_LOG, USER_CHANGES, USERS, TableSpec, spec
-from vocalytics.streaming.state import BatchLog, keep_state_on_disk, read_stream
-
-
-class LastAssigned(StatefulProcessor):
-    """Adds to each change of a key what earlier ones had assigned.
-
-    Changes arrive by ``change_id``; one that isn't above the last is a redelivery.
-    """
-
-    def __init__(self, columns: list[str], struct: T.StructType):
-        self.columns = columns
-        sides = [f"{side}_{c}" for side in ("old", "new") for c in columns]
-        self.passed_on = Row("change_id", "key", "changed_at", "assigned", "known", *sides)
-        fields = [T.StructField("change_id", T.LongType()), T.StructField("known", T.StringType())]
-        self.schema = T.StructType([*fields, *(T.StructField(c, struct[c].dataType) for c in columns)])
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", self.schema)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        last, known, *values = self.last.get() if self.last.exists() else (None, "", *(None for _ in self.columns))
-        now, known = dict(zip(self.columns, values, strict=True)), set(filter(None, known.split(",")))
-        for row in sorted(rows, key=lambda r: r["change_id"]):
-            if last is not None and row["change_id"] <= last:
-                continue
-            before = [now[c] for c in self.columns]
-            assigned = [c for c in self.columns if c in row["assigned"]]
-            last = row["change_id"]
-            held = sorted(known)
-            now |= {c: row[c] for c in assigned}
-            known |= set(assigned)
-            yield self.passed_on(last, key[0], row["changed_at"], assigned, held, *before, *(now[c] for c in self.columns))
-        self.last.update((last, ",".join(sorted(known)), *(now[c] for c in self.columns)))
-
-    def close(self) -> None:
-        pass
+from vocalytics.streaming.state import BatchLog, read_stream
 
 
 def _audited(
     base: DataFrame, source: str, state_root: str, changes: TableSpec, table: TableSpec, log: TableSpec,
-    columns: list[str], audit: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None,
+    audit: Callable[[DataFrame, DataFrame, int], DataFrame], apply: Callable[[DataFrame, DataFrame], DataFrame], max_files_per_trigger: int | None,
 ) -> DataFrame:
     spark, (key,) = base.sparkSession, table.primary_key
-    keep_state_on_disk(spark)
-    lists = [T.StructField(c, T.ArrayType(T.StringType())) for c in ("assigned", "known")]
-    values = [T.StructField(f"{side}_{c}", table.struct[c].dataType) for side in ("old", "new") for c in columns]
-    fields = [T.StructField("change_id", T.LongType()), T.StructField("key", T.LongType()), changes.struct["changed_at"]]
+    arrived = BatchLog(spark, f"{state_root}/{changes.name}", changes.struct)
     audit_log = BatchLog(spark, f"{state_root}/{log.name}", log.struct)
     states = BatchLog(spark, f"{state_root}/{table.name}", table.struct)
-    stored = base.select(F.col(key).alias("key"), *(F.col(c).alias(f"base_{c}") for c in columns))
-
-    def filled(side: str, c: str) -> Column:
-        held = F.array_contains("known", c) if side == "old" else F.array_contains("known", c) | F.array_contains("assigned", c)
-        return F.when(held, F.col(f"{side}_{c}")).otherwise(F.col(f"base_{c}")).alias(f"{side}_{c}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Changes of unknown keys change nothing.
-        rows = batch.join(stored, "key").select(
-            "change_id", F.col("key").alias("_key"), "changed_at", "assigned", *(filled(side, c) for side in ("old", "new") for c in columns)
-        )
-        rows = rows.persist()
-        try:
-            first = audit_log.read_before(batch_id).count() + 1
-            audit_log.write(batch_id, dense_number(audit(rows), ["change_id"], "audit_id", first))
-            after = F.max_by(F.struct(*(F.col(f"new_{c}").alias(c) for c in columns)), "change_id").alias("s")
-            states.write(batch_id, rows.groupBy(F.col("_key").alias(key)).agg(after).select(key, "s.*"))
-        finally:
-            rows.unpersist()
+        arrived.write(batch_id, batch)
+        rows = arrived.read_with_batch(batch_id)
+        new = rows.where(F.col("batch") == batch_id).drop("batch")
+        # A change that an earlier batch had is a redelivery.
+        new = new.join(rows.where(F.col("batch") < batch_id).select("change_id"), "change_id", "left_anti").select(*changes.column_names)
+        before = _overlaid(base, states.read_latest(key, before=batch_id), table).join(new.select(key), key, "left_semi")
+        first = audit_log.read_before(batch_id).count() + 1
+        audit_log.write(batch_id, audit(before, new, first))
+        states.write(batch_id, apply(before, new))
 
     stream = read_stream(spark, source, changes.struct, max_files_per_trigger)
-    updates = stream.groupBy(key).transformWithState(
-        LastAssigned(columns, table.struct), T.StructType([*fields, *lists, *values]), "Update", "None"
-    )
-    query = updates.writeStream.foreachBatch(process).outputMode("update").option("checkpointLocation", f"{state_root}/_checkpoint")
+    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_root}/_checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
     return audit_log.read_all()
 
 
+def _overlaid(initial: DataFrame, changed: DataFrame, table: TableSpec) -> DataFrame:
+    """``initial`` with the rows of ``changed`` in place of those with their keys."""
+    (key,), columns = table.primary_key, table.column_names
+    joined = initial.join(changed.select(key, F.struct(*columns).alias("_now")), key, "left")
+    return joined.select(*(F.when(F.col("_now").isNull(), F.col(c)).otherwise(F.col(f"_now.{c}")).alias(c) for c in columns))
+
+
 def user_audit_stream(
     spark: SparkSession, users: DataFrame, source: str, state_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Applies a stream of user changes and returns every audit row written to
     ``<state_root>/user_audit_log``. ``current_table`` has the accounts after it."""
-
-    def audit(rows: DataFrame) -> DataFrame:
-        return rows.select("change_id", F.col("_key").alias("user_id"), "old_name", "new_name", F.col("changed_at").alias("update_timestamp"))
-
-    return _audited(users, source, state_root, USER_CHANGES, USERS, USER_AUDIT_LOG, USER_VALUE_COLUMNS, audit, max_files_per_trigger)
+    return _audited(users, source, state_root, USER_CHANGES, USERS, USER_AUDIT_LOG, user_audit_rows, apply_user_changes, max_files_per_trigger)
 
 
 def device_audit_stream(
     spark: SparkSession, devices: DataFrame, source: str, state_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Applies a stream of device changes and returns every usage-audit row written."""
-
-    def audit(rows: DataFrame) -> DataFrame:
-        return rows.where(F.array_contains("assigned", "last_used")).select(
-            "change_id", F.col("_key").alias("device_id"), F.col("old_user_id").alias("user_id"),
-            "old_last_used", "new_last_used", F.col("changed_at").alias("change_timestamp"),
-        )
-
-    return _audited(devices, source, state_root, DEVICE_CHANGES, DEVICES, DEVICE_USAGE_AUDIT, DEVICE_VALUE_COLUMNS, audit, max_files_per_trigger)
+    return _audited(
+        devices, source, state_root, DEVICE_CHANGES, DEVICES, DEVICE_USAGE_AUDIT, device_audit_rows, apply_device_changes, max_files_per_trigger
+    )
 
 
 def current_table(spark: SparkSession, state_root: str, name: str, initial: DataFrame) -> DataFrame:
     """The table an audit stream keeps current: each row of ``initial`` as the last
     batch that changed it left it."""
     table = spec(name)
-    (key,), columns = table.primary_key, table.column_names
-    changed = BatchLog(spark, f"{state_root}/{name}", table.struct).read_latest(key).select(key, F.struct(*columns).alias("_now"))
-    joined = initial.join(changed, key, "left")
-    return joined.select(*(F.when(F.col("_now").isNull(), F.col(c)).otherwise(F.col(f"_now.{c}")).alias(c) for c in columns))
+    return _overlaid(initial, BatchLog(spark, f"{state_root}/{name}", table.struct).read_latest(*table.primary_key), table)
