@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,17 @@ def test_merged_shards_find_the_same_strings(shard_bytes):
             assert (covered == inside).all()
 
 
+def test_memory_is_that_of_one_shard():
+    rng = random.Random(7)
+    texts = [text for _ in range(100) for text in [rng.randbytes(2000).hex().encode()] * 2]
+    tracemalloc.start()
+    found = repeated_spans(np.repeat(np.arange(100), 2), texts, 400, 100_000)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[{"start": 0, "end": 4000}]] * 200
+    assert most < 70 * 100_000
+
+
 def odd_texts():
     rng = random.Random(5)
 
