@@ -177,6 +177,23 @@ def test_passages_are_found_inside_sentences(spark):
     assert kept(spark, f"{lines[0]}Own.\n{lines[1]}", f"New one.\n{lines[1]}{lines[0]}") == [f"{lines[0]}Own.\n{lines[1]}", "New one.\n"]
 
 
+def test_texts_that_lose_nothing_do_not_move(spark):
+    passage = words(60, 40)
+    rows = [(k, " ".join(words(200 + k, 30))) for k in range(60, 0, -1)]
+    copies = [(k, " ".join(words(k, 9) + passage)) for k in (100, 101)]
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        docs = spark.createDataFrame([*rows, *copies], "doc_id long, text string")
+        found = [(r.doc_id, r.text) for r in without_repeated_passages(docs).collect()]
+    finally:
+        spark.conf.set(name, before)
+    # A shuffle would bring them into another order.
+    assert [r for r in found if r[0] < 100] == rows
+    assert dict(found)[100] == copies[0][1] and dict(found)[101].split() == words(101, 9)
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()]
     return sum(sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
